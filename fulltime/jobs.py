@@ -8,10 +8,18 @@ stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulltime.operators import league, staging, trends
+from fulltime.operators import feeds, league, quality, staging, trends
+from fulltime.plans import export, ingest, merge, refresh, semistructured
+from fulltime.plans.ingest import RawTable
+from fulltime.plans.staging_runs import StagedTable, stage_new_loads
+from fulltime.plans.tables import VersionedTable
+from fulltime.session import fresh_dir
+from fulltime.sources import feed_csv
 from fulltime.operators.team_rows import in_range, staged_for_team, team_matches as split_sides
 from fulltime.sources.tables import read_table
 
@@ -155,3 +163,138 @@ def team_monthly_goals(spark: SparkSession, tables_dir: str, start: str = SEASON
     """Goals per calendar month of one team within a date range."""
     staged = staged_for_team(in_range(_staged(spark, tables_dir), start, end), team)
     return trends.team_monthly_goals(split_sides(staged), team)
+
+
+# -- feeds and raw-layer audits ----------------------------------------------------------------
+
+def _feed(spark, tables_dir):
+    return read_table(spark, tables_dir, "feed_sources"), read_table(spark, tables_dir, "feed_lines")
+
+
+def parse_feed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched CSV bodies split into (record, field, value) by each file's header."""
+    return feed_csv.parse_feed_csv(*_feed(spark, tables_dir))
+
+
+def blank_missing_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed feed cells with missing values blanked to ''."""
+    return feed_csv.blank_missing_cells(*_feed(spark, tables_dir))
+
+
+def pack_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed record packed as one JSON object keyed by its header."""
+    return feed_csv.pack_payload(*_feed(spark, tables_dir))
+
+
+def feed_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header validation of every successful fetch."""
+    return feed_csv.header_check(*_feed(spark, tables_dir))
+
+
+def fetch_status_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch counts and latest status per feed address."""
+    return feeds.fetch_status_by_url(read_table(spark, tables_dir, "feed_sources"))
+
+
+def failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches that did not return 200, with the loader's message."""
+    return feeds.failed_fetches(read_table(spark, tables_dir, "feed_sources"))
+
+
+def fetch_overlap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per successful fetch, how many of its matches the raw layer already holds."""
+    sources, lines = _feed(spark, tables_dir)
+    return feeds.fetch_overlap(sources, feed_csv.pack_payload(sources, lines), _staged(spark, tables_dir))
+
+
+def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level keys of the raw match payloads and the kinds of their values."""
+    return quality.payload_key_profile(read_table(spark, tables_dir, "raw_matches"))
+
+
+def weather_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level keys of the raw weather payloads and the kinds of their values."""
+    return quality.payload_key_profile(read_table(spark, tables_dir, "raw_weather"))
+
+
+def raw_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw load: rows, distinct and repeated records, staged rows, date span."""
+    return quality.raw_load_summary(read_table(spark, tables_dir, "raw_matches"))
+
+
+def duplicate_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records present in more than one load."""
+    return quality.duplicate_loads(read_table(spark, tables_dir, "raw_matches"))
+
+
+# -- jobs that write tables --------------------------------------------------------------------
+
+INGESTED_AT = dt.datetime(2024, 1, 1)
+
+
+def ingest_feed_files(spark: SparkSession, tables_dir: str, ingested_at: dt.datetime = INGESTED_AT) -> DataFrame:
+    """Append every successful fetch to a raw table; returns the appended rows."""
+    sources, lines = _feed(spark, tables_dir)
+    raw = RawTable(spark, fresh_dir(spark, "raw_matches"))
+    return ingest.ingest_feed_files(raw, sources, lines, ingested_at).appended
+
+
+def ingest_feed_incremental(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
+    """Restartable ingestion: ``runs`` runs into one raw table; returns every row they appended.
+
+    The second and later runs find every fetch in the ledger and append nothing.
+    """
+    sources, lines = _feed(spark, tables_dir)
+    raw = RawTable(spark, fresh_dir(spark, "raw_matches"))
+    for _ in range(runs):
+        ingest.ingest_feed_incremental(raw, sources, lines)
+    return raw.read()
+
+
+def stage_matches_incremental(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
+    """Incremental staging of the raw loads over ``runs`` runs; returns the staged table."""
+    table = StagedTable(spark, fresh_dir(spark, "stg_matches"))
+    raw = read_table(spark, tables_dir, "raw_matches")
+    for _ in range(runs):
+        stage_new_loads(raw, table)
+    return table.read()
+
+
+def merge_team_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPIs kept current by merging per-load totals; returns the table after all loads."""
+    table = VersionedTable(spark, fresh_dir(spark, "mart_kpis"))
+    return merge.merge_team_kpis(_staged(spark, tables_dir), table)
+
+
+def merge_match_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per match, newest load winning; returns the store after all loads."""
+    table = VersionedTable(spark, fresh_dir(spark, "match_store"))
+    return merge.merge_match_store(_staged(spark, tables_dir), table)
+
+
+def raw_to_semistructured(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw payloads stored as semi-structured values, invalid ones quarantined."""
+    out = fresh_dir(spark, "raw_semistructured")
+    return semistructured.write_semistructured(read_table(spark, tables_dir, "raw_matches"),
+                                               f"{out}/matches", f"{out}/quarantine")
+
+
+def export_marts(spark: SparkSession, tables_dir: str, start: str = SEASON_START, end: str = SEASON_END,
+                 out_dir: str | None = None) -> DataFrame:
+    """Standings, running PPG and monthly goals marts stored and exported as CSV."""
+    return export.export_marts(spark, _staged(spark, tables_dir), out_dir or fresh_dir(spark, "marts"), start, end)
+
+
+def export_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged matches exported as CSV and read back as text."""
+    return export.csv_roundtrip(spark, _staged(spark, tables_dir), fresh_dir(spark, "staged_csv"))
+
+
+def refresh_all(spark: SparkSession, tables_dir: str, ingested_at: dt.datetime = INGESTED_AT) -> DataFrame:
+    """Ingest, restage, rebuild KPIs and export marts; returns the KPI table."""
+    from fulltime.sources.tables import table_path
+
+    sources, lines = _feed(spark, tables_dir)
+    work = fresh_dir(spark, "refresh")
+    raw = RawTable(spark, f"{work}/raw", seed_paths=(table_path(tables_dir, "raw_matches"),))
+    return refresh.refresh_all(spark, raw, sources, lines, work, SEASON_START, SEASON_END, ingested_at)
