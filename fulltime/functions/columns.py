@@ -38,17 +38,24 @@ def payload_struct(payload, keys: Iterable[str]) -> Column:
     return F.from_json(_col(payload), schema)
 
 
-def parse_match_date(text, day_first: bool = False) -> Column:
-    """Tolerant date parse: ISO, slash (month- or day-first, four-digit year) or d-MMM-yyyy.
+# Shapes a date text must have before a pattern is tried: four-digit years, one- or two-digit
+# days and months, English month abbreviations. Checking the shape first keeps the parser from
+# failing (and throwing) on texts that cannot match.
+ISO_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
+SLASH_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+MONTH_NAME_SHAPE = r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"
 
-    Anything else, including two-digit years or a trailing time, gives NULL. A slash date can
-    only match the slash pattern and any other text only the other two, so the slash test routes
-    each value to the patterns that can accept it.
-    """
+
+def parse_match_date(text, day_first: bool = False) -> Column:
+    """Tolerant date parse: ISO yyyy-M-d, slash M/d/yyyy (d/M/yyyy when ``day_first``) or
+    d-MMM-yyyy. Anything else, including two-digit years or a trailing time, gives NULL, as does
+    an impossible date such as 30 February."""
     c = _col(text)
     slash = DAY_FIRST_DATE if day_first else MONTH_FIRST_DATE
-    return F.when(c.contains("/"), F.try_to_date(c, slash)).otherwise(
-        F.coalesce(F.try_to_date(c, ISO_DATE), F.try_to_date(c, MONTH_NAME_DATE))
+    return (
+        F.when(c.rlike(ISO_SHAPE), F.try_to_date(c, ISO_DATE))
+        .when(c.rlike(SLASH_SHAPE), F.try_to_date(c, slash))
+        .when(c.rlike(MONTH_NAME_SHAPE), F.try_to_date(c, MONTH_NAME_DATE))
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fulltime.functions.columns import parse_goals, parse_match_date, payload_struct
+from fulltime.functions.columns import parse_goals, parse_match_date
 
 # Feed header names read by staging, and the staged column each becomes.
 MATCH_FIELDS = ("Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "Div", "Season", "Referee")
@@ -31,19 +31,23 @@ STAGED_SCHEMA = (
 def typed_match_fields(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Every raw row with its eight typed match fields, before the validity filter.
 
-    The payload is parsed once per row; the extra columns ``_date_text`` and the typed fields
-    let callers both filter (staging) and explain rejections (quarantine) from one parse.
+    The payload is parsed once per row by ``json_tuple`` (exact, case-sensitive keys; an absent key
+    or JSON null gives NULL, a number its digits). Being a generator, it also keeps the optimizer
+    from copying the parse into the staging filter, so filter and projection share one parse.
     """
-    f = payload_struct("payload", MATCH_FIELDS).alias("f")
-    return raw.select("source", "ingested_at", "payload", f).select(
-        parse_match_date(F.col("f.Date"), day_first).alias("match_date"),
-        F.col("f.HomeTeam").alias("home_team"),
-        F.col("f.AwayTeam").alias("away_team"),
-        parse_goals(F.col("f.FTHG")).alias("home_goals"),
-        parse_goals(F.col("f.FTAG")).alias("away_goals"),
-        F.col("f.Div").alias("division"),
-        F.col("f.Season").alias("season"),
-        F.col("f.Referee").alias("referee"),
+    names = [f"_f{i}" for i in range(len(MATCH_FIELDS))]
+    fields = raw.select("source", "ingested_at", "payload",
+                        F.json_tuple("payload", *MATCH_FIELDS).alias(*names))
+    f = dict(zip(MATCH_FIELDS, (F.col(n) for n in names)))
+    return fields.select(
+        parse_match_date(f["Date"], day_first).alias("match_date"),
+        f["HomeTeam"].alias("home_team"),
+        f["AwayTeam"].alias("away_team"),
+        parse_goals(f["FTHG"]).alias("home_goals"),
+        parse_goals(f["FTAG"]).alias("away_goals"),
+        f["Div"].alias("division"),
+        f["Season"].alias("season"),
+        f["Referee"].alias("referee"),
         "source",
         "ingested_at",
         "payload",
