@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulltime.operators import feeds, league, quality, staging, trends
+from fulltime.operators import feeds, league, quality, report, staging, trends
 from fulltime.plans import export, ingest, merge, refresh, semistructured
 from fulltime.plans.ingest import RawTable
 from fulltime.plans.staging_runs import StagedTable, stage_new_loads
@@ -298,3 +298,29 @@ def refresh_all(spark: SparkSession, tables_dir: str, ingested_at: dt.datetime =
     work = fresh_dir(spark, "refresh")
     raw = RawTable(spark, f"{work}/raw", seed_paths=(table_path(tables_dir, "raw_matches"),))
     return refresh.refresh_all(spark, raw, sources, lines, work, SEASON_START, SEASON_END, ingested_at)
+
+
+def standings_report(spark: SparkSession, tables_dir: str, start: str = SEASON_START, end: str = SEASON_END,
+                     relegation_from: int = RELEGATION_FROM) -> DataFrame:
+    """Display rows of the league table with zones, escaped names, crests and PPG text."""
+    return report.standings_report(standings(spark, tables_dir, start, end),
+                                   read_table(spark, tables_dir, "team_logos"), relegation_from)
+
+
+def ppg_chart(spark: SparkSession, tables_dir: str, start: str = SEASON_START, end: str = SEASON_END,
+              division: str | None = None, season: str | None = None) -> DataFrame:
+    """Running PPG laid out wide for a chart: one row per date, one column per team.
+
+    The chart covers the teams of one league (division and season; by default the league of the
+    featured team in the range), since a chart column per team of every league would not be read.
+    """
+    staged = in_range(_staged(spark, tables_dir), start, end)
+    if division is None or season is None:
+        first = staged_for_team(staged, FEATURED_TEAM).select("division", "season").limit(1).collect()
+        if not first:
+            return spark.createDataFrame([], "match_date DATE")
+        division, season = first[0]["division"], first[0]["season"]
+    league_rows = staged.where(F.col("division").eqNullSafe(division) & F.col("season").eqNullSafe(season))
+    rows = split_sides(league_rows)
+    teams = [r["team"] for r in rows.select("team").distinct().orderBy("team").collect()]
+    return trends.ppg_wide(trends.running_ppg(rows), teams)

@@ -82,3 +82,11 @@ GROUP BY name_key HAVING count(*) >= 2"""
 
 TEAMS_WITHOUT_LOGO_SQL = f"""SELECT team, count(*) AS matches FROM ({TEAM_MATCHES_SQL}) t
 WHERE NOT EXISTS (SELECT 1 FROM team_logos l WHERE l.team = t.team) GROUP BY team"""
+
+SEASON_STANDINGS_REPORT_SQL = f"""SELECT position, zone,
+       replace(replace(replace(replace(replace(s.team, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'),
+               '''', '&#x27;') AS team_html,
+       replace(replace(replace(replace(replace(l.logo_url, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'),
+               '''', '&#x27;') AS logo_html,
+       points, matches, goals_for, goals_against, goal_diff, printf('%.2f', points_per_game) AS ppg_text
+FROM ({SEASON_STANDINGS_ZONES_SQL}) s LEFT JOIN team_logos l ON l.team = s.team"""

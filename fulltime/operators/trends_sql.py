@@ -1,6 +1,6 @@
 """Reference statements (DuckDB dialect) for the per-team series."""
 
-from fulltime.operators.league_sql import FEATURED_TEAM, TEAM_ROWS_IN_SEASON_SQL
+from fulltime.operators.league_sql import FEATURED_TEAM, SEASON_STANDINGS_SQL, TEAM_ROWS_IN_SEASON_SQL
 
 SEASON_PPG_TIMESERIES_SQL = f"""SELECT match_date, team, opponent, is_home, cum_matches, cum_points,
        CAST(cum_points AS DOUBLE) / cum_matches AS points_per_game
@@ -17,3 +17,7 @@ FROM ({TEAM_ROWS_IN_SEASON_SQL}) GROUP BY ALL"""
 
 FEATURED_TEAM_MONTHLY_GOALS_SQL = f"""SELECT month, goals_scored, goals_conceded FROM ({SEASON_MONTHLY_GOALS_SQL})
 WHERE team = '{FEATURED_TEAM}'"""
+
+SEASON_MART_COUNTS_SQL = f"""SELECT 'team_standings' AS mart, count(*) AS row_count FROM ({SEASON_STANDINGS_SQL})
+UNION ALL SELECT 'team_ppg_timeseries', count(*) FROM ({SEASON_PPG_TIMESERIES_SQL})
+UNION ALL SELECT 'team_monthly_goals', count(*) FROM ({SEASON_MONTHLY_GOALS_SQL})"""

@@ -13,9 +13,13 @@ CSV_WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
+# On reading, an unquoted empty field stands for NULL and a quoted one for ''. The reader maps a
+# field to NULL when it equals ``nullValue``, and it substitutes ``nullValue`` only for unquoted
+# empty fields, so a marker no real text uses keeps the two apart.
+NULL_MARKER = "\u0000fulltime:null\u0000"
 CSV_READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "emptyValue": "",
-    "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "nullValue": NULL_MARKER, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fulltime import jobs
-from fulltime.operators import league_sql, staging_sql, trends_sql
+from fulltime.operators import feeds_sql, league_sql, quality_sql, staging_sql, trends_sql
 from tests.compare import assert_same_bag
 
 CASES = {
@@ -30,6 +30,19 @@ CASES = {
     "ppg_timeseries": (jobs.ppg_timeseries, trends_sql.SEASON_PPG_TIMESERIES_SQL),
     "monthly_goals_all": (jobs.monthly_goals_all, trends_sql.SEASON_MONTHLY_GOALS_SQL),
     "team_monthly_goals": (jobs.team_monthly_goals, trends_sql.FEATURED_TEAM_MONTHLY_GOALS_SQL),
+    "rerank_standings": (jobs.rerank_standings, league_sql.SEASON_STANDINGS_SQL),
+    "standings_report": (jobs.standings_report, league_sql.SEASON_STANDINGS_REPORT_SQL),
+    "fetch_status_by_url": (jobs.fetch_status_by_url, feeds_sql.FETCH_STATUS_BY_URL_SQL),
+    "failed_fetches": (jobs.failed_fetches, feeds_sql.FAILED_FETCHES_SQL),
+    "payload_key_profile": (jobs.payload_key_profile, quality_sql.PAYLOAD_KEY_PROFILE_SQL),
+    "weather_key_profile": (jobs.weather_key_profile, quality_sql.WEATHER_KEY_PROFILE_SQL),
+    "raw_load_summary": (jobs.raw_load_summary, quality_sql.RAW_LOAD_SUMMARY_SQL),
+    "duplicate_loads": (jobs.duplicate_loads, quality_sql.DUPLICATE_LOADS_SQL),
+    "merge_match_store": (jobs.merge_match_store, quality_sql.MATCH_STORE_SQL),
+    "merge_team_kpis": (jobs.merge_team_kpis, league_sql.TEAM_KPIS_SQL),
+    "stage_matches_incremental": (jobs.stage_matches_incremental, staging_sql.STAGED_MATCHES_SQL),
+    "export_csv_roundtrip": (jobs.export_csv_roundtrip, quality_sql.STAGED_CSV_TEXT_SQL),
+    "export_marts": (jobs.export_marts, trends_sql.SEASON_MART_COUNTS_SQL),
 }
 
 
