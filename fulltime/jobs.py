@@ -20,6 +20,9 @@ from fulltime.plans.staging_runs import StagedTable, stage_new_loads
 from fulltime.plans.tables import VersionedTable
 from fulltime.session import fresh_dir
 from fulltime.sources import feed_csv
+from fulltime.streaming import queries as stream_queries
+from fulltime.streaming import runner
+from fulltime.plans import folders
 from fulltime.operators.team_rows import in_range, staged_for_team, team_matches as split_sides
 from fulltime.sources.tables import read_table
 
@@ -28,6 +31,15 @@ SEASON_END = "2023-05-27"
 FEATURED_TEAM = "Atlético Zanverol"
 RELEGATION_FROM = 16
 
+FEED_SOURCES_SCHEMA = "file_id BIGINT, url STRING, http_status INT, fetched_at TIMESTAMP_NTZ"
+FEED_LINES_SCHEMA = "file_id BIGINT, line_no INT, text STRING"
+STANDINGS_BY_GROUP_SCHEMA = (
+    "division STRING, season STRING, position INT, team STRING, matches BIGINT, points BIGINT, "
+    "goals_for BIGINT, goals_against BIGINT, goal_diff BIGINT, points_per_game DOUBLE"
+)
+LOAD_STATS_SCHEMA = ("source STRING, ingested_at TIMESTAMP_NTZ, row_count BIGINT, staged_rows BIGINT, "
+                     "first_match_date DATE, last_match_date DATE")
+
 
 def _staged(spark: SparkSession, tables_dir: str, day_first: bool = False) -> DataFrame:
     return staging.stage_matches(read_table(spark, tables_dir, "raw_matches"), day_first)
@@ -324,3 +336,86 @@ def ppg_chart(spark: SparkSession, tables_dir: str, start: str = SEASON_START, e
     rows = split_sides(league_rows)
     teams = [r["team"] for r in rows.select("team").distinct().orderBy("team").collect()]
     return trends.ppg_wide(trends.running_ppg(rows), teams)
+
+
+# -- streaming ---------------------------------------------------------------------------------
+# Each job streams the stored table from ``tables_dir`` through its query until everything
+# available is processed, then returns the query's maintained output table.
+
+def _stream_of(spark, tables_dir, name, schema, max_files_per_trigger=None):
+    return runner.table_stream(spark, tables_dir, f"{name}.parquet", schema, max_files_per_trigger)
+
+
+def stream_stage_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows staged continuously into an append-only staged table."""
+    out = fresh_dir(spark, "stream_stage_matches")
+    raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
+    runner.run_until_done(stream_queries.stage_stream(raw, f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.schema(staging.STAGED_SCHEMA).parquet(f"{out}/table")
+
+
+def stream_failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed fetches reported once each as fetch records stream in."""
+    out = fresh_dir(spark, "stream_failed_fetches")
+    sources = _stream_of(spark, tables_dir, "feed_sources", FEED_SOURCES_SCHEMA)
+    runner.run_until_done(stream_queries.failed_fetch_stream(sources, f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.schema("file_id BIGINT, url STRING, http_status INT, message STRING").parquet(f"{out}/table")
+
+
+def stream_team_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-team KPIs kept current from the raw stream."""
+    out = fresh_dir(spark, "stream_team_kpis")
+    raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
+    runner.run_until_done(stream_queries.team_kpis_stream(raw, f"{out}/table", f"{out}/checkpoint"))
+    return runner.latest_snapshot(spark, f"{out}/table", merge.KPI_SCHEMA)
+
+
+def stream_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League tables per division and season kept current from the raw stream."""
+    out = fresh_dir(spark, "stream_standings")
+    raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
+    runner.run_until_done(stream_queries.standings_stream(raw, f"{out}/table", f"{out}/checkpoint"))
+    return runner.latest_snapshot(spark, f"{out}/table", STANDINGS_BY_GROUP_SCHEMA)
+
+
+def stream_monthly_goals(spark: SparkSession, tables_dir: str, start: str = SEASON_START,
+                         end: str = SEASON_END) -> DataFrame:
+    """Goals per team and month of match date, kept current from the raw stream."""
+    out = fresh_dir(spark, "stream_monthly_goals")
+    raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
+    runner.run_until_done(stream_queries.monthly_goals_stream(raw, start, end, f"{out}/table", f"{out}/checkpoint"))
+    return runner.latest_snapshot(spark, f"{out}/table", export.MART_SCHEMAS["team_monthly_goals"])
+
+
+def stream_raw_load_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-load audit figures kept current as raw rows arrive."""
+    out = fresh_dir(spark, "stream_raw_load_monitor")
+    raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
+    for q in stream_queries.load_monitor_streams(raw, f"{out}/stats", f"{out}/distinct", f"{out}/checkpoint"):
+        runner.run_until_done(q)
+    stats = runner.latest_snapshot(spark, f"{out}/stats", LOAD_STATS_SCHEMA)
+    distinct = runner.latest_snapshot(spark, f"{out}/distinct",
+                                      "source STRING, ingested_at TIMESTAMP_NTZ, distinct_payloads BIGINT")
+    return stream_queries.load_monitor_view(stats, distinct)
+
+
+def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines loaded into a raw table as they arrive."""
+    out = fresh_dir(spark, "stream_ingest_feed")
+    lines = _stream_of(spark, tables_dir, "feed_lines", FEED_LINES_SCHEMA)
+    sources = read_table(spark, tables_dir, "feed_sources")
+    runner.run_until_done(stream_queries.ingest_feed_stream(lines, sources, f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.schema(ingest.RAW_SCHEMA).parquet(f"{out}/table")
+
+
+def stream_ppg_timeseries(spark: SparkSession, tables_dir: str, start: str = SEASON_START,
+                          end: str = SEASON_END) -> DataFrame:
+    """Running points per game kept current from the raw stream, late rows included."""
+    out = fresh_dir(spark, "stream_ppg_timeseries")
+    raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
+    runner.run_until_done(stream_queries.ppg_stream(raw, start, end, f"{out}/rows", f"{out}/series",
+                                                    f"{out}/checkpoint"))
+    series = folders.read_parquet_or_empty(
+        spark, [f"{out}/series"] if folders.exists(spark, f"{out}/series") else [],
+        export.MART_SCHEMAS["team_ppg_timeseries"] + ", bucket INT")
+    return series.drop("bucket")

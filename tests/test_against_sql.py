@@ -43,6 +43,13 @@ CASES = {
     "stage_matches_incremental": (jobs.stage_matches_incremental, staging_sql.STAGED_MATCHES_SQL),
     "export_csv_roundtrip": (jobs.export_csv_roundtrip, quality_sql.STAGED_CSV_TEXT_SQL),
     "export_marts": (jobs.export_marts, trends_sql.SEASON_MART_COUNTS_SQL),
+    "stream_stage_matches": (jobs.stream_stage_matches, staging_sql.STAGED_MATCHES_SQL),
+    "stream_failed_fetches": (jobs.stream_failed_fetches, feeds_sql.FAILED_FETCHES_SQL),
+    "stream_team_kpis": (jobs.stream_team_kpis, league_sql.TEAM_KPIS_SQL),
+    "stream_standings": (jobs.stream_standings, league_sql.STANDINGS_BY_DIVISION_SEASON_SQL),
+    "stream_monthly_goals": (jobs.stream_monthly_goals, trends_sql.SEASON_MONTHLY_GOALS_SQL),
+    "stream_raw_load_monitor": (jobs.stream_raw_load_monitor, quality_sql.RAW_LOAD_SUMMARY_SQL),
+    "stream_ppg_timeseries": (jobs.stream_ppg_timeseries, trends_sql.SEASON_PPG_TIMESERIES_SQL),
 }
 
 
