@@ -419,3 +419,11 @@ def stream_ppg_timeseries(spark: SparkSession, tables_dir: str, start: str = SEA
         spark, [f"{out}/series"] if folders.exists(spark, f"{out}/series") else [],
         export.MART_SCHEMAS["team_ppg_timeseries"] + ", bucket INT")
     return series.drop("bucket")
+
+
+def standings_history(spark: SparkSession, tables_dir: str, start: str = SEASON_START,
+                      end: str = SEASON_END) -> DataFrame:
+    """Each team's position, points and matches after every day it played within a range."""
+    from fulltime.operators.history import standings_history as history
+
+    return history(_rows_in_range(spark, tables_dir, start, end), start, end)

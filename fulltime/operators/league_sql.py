@@ -90,3 +90,16 @@ SEASON_STANDINGS_REPORT_SQL = f"""SELECT position, zone,
                '''', '&#x27;') AS logo_html,
        points, matches, goals_for, goals_against, goal_diff, printf('%.2f', points_per_game) AS ppg_text
 FROM ({SEASON_STANDINGS_ZONES_SQL}) s LEFT JOIN team_logos l ON l.team = s.team"""
+
+# Brute force: the full table as of every match day, then each team's row on its own match days.
+SEASON_STANDINGS_HISTORY_SQL = f"""WITH r AS ({TEAM_ROWS_IN_SEASON_SQL}),
+days AS (SELECT DISTINCT match_date AS d FROM r),
+as_of AS (SELECT days.d, r.team, count(*) AS matches, CAST(sum(r.points) AS BIGINT) AS points,
+                sum(r.goals_for) AS gf, sum(r.goals_against) AS ga
+         FROM days JOIN r ON r.match_date <= days.d GROUP BY days.d, r.team),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY d ORDER BY points DESC NULLS FIRST,
+                                             gf - ga DESC NULLS FIRST, gf DESC NULLS FIRST, team) AS INTEGER) AS position
+           FROM as_of)
+SELECT ranked.team, ranked.d AS match_date, position, matches, points, CAST(gf - ga AS BIGINT) AS goal_diff
+FROM ranked JOIN (SELECT DISTINCT team, match_date FROM r) played
+  ON played.team = ranked.team AND played.match_date = ranked.d"""

@@ -31,6 +31,7 @@ CASES = {
     "monthly_goals_all": (jobs.monthly_goals_all, trends_sql.SEASON_MONTHLY_GOALS_SQL),
     "team_monthly_goals": (jobs.team_monthly_goals, trends_sql.FEATURED_TEAM_MONTHLY_GOALS_SQL),
     "rerank_standings": (jobs.rerank_standings, league_sql.SEASON_STANDINGS_SQL),
+    "standings_history": (jobs.standings_history, league_sql.SEASON_STANDINGS_HISTORY_SQL),
     "standings_report": (jobs.standings_report, league_sql.SEASON_STANDINGS_REPORT_SQL),
     "fetch_status_by_url": (jobs.fetch_status_by_url, feeds_sql.FETCH_STATUS_BY_URL_SQL),
     "failed_fetches": (jobs.failed_fetches, feeds_sql.FAILED_FETCHES_SQL),
