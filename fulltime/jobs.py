@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulltime.operators import feeds, league, quality, report, staging, trends
+from fulltime.operators import feeds, league, quality, report, staging, trends, weather
 from fulltime.plans import export, ingest, merge, refresh, semistructured
 from fulltime.plans.ingest import RawTable
 from fulltime.plans.staging_runs import StagedTable, stage_new_loads
@@ -427,3 +427,19 @@ def standings_history(spark: SparkSession, tables_dir: str, start: str = SEASON_
     from fulltime.operators.history import standings_history as history
 
     return history(_rows_in_range(spark, tables_dir, start, end), start, end)
+
+
+def stage_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed daily weather observations, newest load per observation."""
+    return weather.stage_weather(read_table(spark, tables_dir, "raw_weather"))
+
+
+def match_weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results, goals and result split of matches by the weather of match day."""
+    return weather.match_weather_impact(staging.distinct_matches(_staged(spark, tables_dir)),
+                                        weather.stage_weather(read_table(spark, tables_dir, "raw_weather")))
+
+
+def team_daily_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and match day: the day's results and the form over the last five match days."""
+    return trends.team_daily_form(split_sides(_staged(spark, tables_dir)))

@@ -1,6 +1,7 @@
 """Reference statements (DuckDB dialect) for the per-team series."""
 
 from fulltime.operators.league_sql import FEATURED_TEAM, SEASON_STANDINGS_SQL, TEAM_ROWS_IN_SEASON_SQL
+from fulltime.operators.staging_sql import TEAM_MATCHES_SQL
 
 SEASON_PPG_TIMESERIES_SQL = f"""SELECT match_date, team, opponent, is_home, cum_matches, cum_points,
        CAST(cum_points AS DOUBLE) / cum_matches AS points_per_game
@@ -21,3 +22,16 @@ WHERE team = '{FEATURED_TEAM}'"""
 SEASON_MART_COUNTS_SQL = f"""SELECT 'team_standings' AS mart, count(*) AS row_count FROM ({SEASON_STANDINGS_SQL})
 UNION ALL SELECT 'team_ppg_timeseries', count(*) FROM ({SEASON_PPG_TIMESERIES_SQL})
 UNION ALL SELECT 'team_monthly_goals', count(*) FROM ({SEASON_MONTHLY_GOALS_SQL})"""
+
+TEAM_DAILY_FORM_SQL = f"""SELECT team, match_date, matches, wins, draws, losses, points, goals_for, goals_against,
+       CAST(points AS DOUBLE) / matches AS points_per_game,
+       CAST(sum(points) OVER w AS BIGINT) AS form_points, CAST(sum(matches) OVER w AS BIGINT) AS form_matches,
+       CAST(sum(points) OVER w AS DOUBLE) / sum(matches) OVER w AS form_ppg
+FROM (SELECT team, match_date, count(*) AS matches,
+             count(*) FILTER (WHERE goals_for > goals_against) AS wins,
+             count(*) FILTER (WHERE goals_for = goals_against) AS draws,
+             count(*) FILTER (WHERE goals_for < goals_against) AS losses,
+             CAST(sum(points) AS BIGINT) AS points, CAST(sum(goals_for) AS BIGINT) AS goals_for,
+             CAST(sum(goals_against) AS BIGINT) AS goals_against
+      FROM ({TEAM_MATCHES_SQL}) GROUP BY team, match_date)
+WINDOW w AS (PARTITION BY team ORDER BY match_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fulltime import jobs
-from fulltime.operators import feeds_sql, league_sql, quality_sql, staging_sql, trends_sql
+from fulltime.operators import feeds_sql, league_sql, quality_sql, staging_sql, trends_sql, weather_sql
 from tests.compare import assert_same_bag
 
 CASES = {
@@ -32,6 +32,9 @@ CASES = {
     "team_monthly_goals": (jobs.team_monthly_goals, trends_sql.FEATURED_TEAM_MONTHLY_GOALS_SQL),
     "rerank_standings": (jobs.rerank_standings, league_sql.SEASON_STANDINGS_SQL),
     "standings_history": (jobs.standings_history, league_sql.SEASON_STANDINGS_HISTORY_SQL),
+    "stage_weather": (jobs.stage_weather, weather_sql.STAGED_WEATHER_SQL),
+    "match_weather_impact": (jobs.match_weather_impact, weather_sql.MATCH_WEATHER_IMPACT_SQL),
+    "team_daily_form": (jobs.team_daily_form, trends_sql.TEAM_DAILY_FORM_SQL),
     "standings_report": (jobs.standings_report, league_sql.SEASON_STANDINGS_REPORT_SQL),
     "fetch_status_by_url": (jobs.fetch_status_by_url, feeds_sql.FETCH_STATUS_BY_URL_SQL),
     "failed_fetches": (jobs.failed_fetches, feeds_sql.FAILED_FETCHES_SQL),
