@@ -103,3 +103,13 @@ def escape_html(text) -> Column:
 def ppg_text(value) -> Column:
     """A ratio written with exactly two decimals, correctly rounded, no grouping separators."""
     return F.regexp_replace(F.format_number(_col(value), 2), ",", "")
+
+
+def lowercase_columns(df):
+    """Every column name lower-cased."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
+def coerce_dates(df, column: str):
+    """Cast a column to DATE, dropping rows where it does not convert."""
+    return df.withColumn(column, F.col(column).try_cast("date")).dropna(subset=[column])
