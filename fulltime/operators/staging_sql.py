@@ -10,7 +10,7 @@ _DATE_CASE = """CASE
       WHEN regexp_full_match(d, '[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{4}}') THEN CAST(try_strptime(d, '%d-%b-%Y') AS DATE)
     END"""
 
-_FIELDS = """SELECT source, ingested_at, payload,
+_FIELDS = """SELECT {carry}source, ingested_at, payload,
          json_extract_string(j, '$.Date') AS d,
          json_extract_string(j, '$.HomeTeam') AS home_team,
          json_extract_string(j, '$.AwayTeam') AS away_team,
@@ -19,25 +19,32 @@ _FIELDS = """SELECT source, ingested_at, payload,
          json_extract_string(j, '$.Div') AS division,
          json_extract_string(j, '$.Season') AS season,
          json_extract_string(j, '$.Referee') AS referee
-  FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM raw_matches)"""
+  FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM {table})"""
 
 _GOALS = "TRY_CAST(round(TRY_CAST({c} AS DECIMAL(38,9))) AS BIGINT)"
 
 
-def _typed(slash: str) -> str:
-    return f"""SELECT {_DATE_CASE.format(slash=slash)} AS match_date,
+def _typed(slash: str, table: str = "raw_matches", carry: tuple[str, ...] = ()) -> str:
+    extra = "".join(f"{c}, " for c in carry)
+    return f"""SELECT {extra}{_DATE_CASE.format(slash=slash)} AS match_date,
          home_team, away_team, {_GOALS.format(c='hg')} AS home_goals, {_GOALS.format(c='ag')} AS away_goals,
          division, season, referee, source, ingested_at, payload
-  FROM ({_FIELDS})"""
+  FROM ({_FIELDS.format(carry=extra, table=table)})"""
 
 
-TYPED_MATCH_FIELDS_SQL = _typed("%m/%d/%Y")
-
-STAGED_MATCHES_SQL = f"""SELECT match_date, home_team, away_team, home_goals, away_goals, division, season, referee,
+def staged_matches_sql(table: str = "raw_matches", carry: tuple[str, ...] = ()) -> str:
+    """Staging of any relation with (source, ingested_at, payload), keeping ``carry`` columns."""
+    extra = "".join(f"{c}, " for c in carry)
+    return f"""SELECT {extra}match_date, home_team, away_team, home_goals, away_goals, division, season, referee,
        source, ingested_at
-FROM ({TYPED_MATCH_FIELDS_SQL})
+FROM ({_typed('%m/%d/%Y', table, carry)})
 WHERE match_date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL"""
 
+
+TYPED_MATCH_FIELDS_SQL = _typed("%m/%d/%Y")
+
+STAGED_MATCHES_SQL = staged_matches_sql()
+
 STAGED_MATCHES_DAY_FIRST_SQL = f"""SELECT match_date, home_team, away_team, home_goals, away_goals, division, season,
        referee, source, ingested_at
 FROM ({_typed('%d/%m/%Y')})
