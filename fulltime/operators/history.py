@@ -17,8 +17,9 @@ come from one ordered sweep with a Fenwick tree over the days of the range.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +72,14 @@ def _sweep(days: int):
     return run
 
 
+def _as_date(value) -> dt.date:
+    if isinstance(value, dt.datetime):
+        return value.date()
+    if isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value))
+
+
 def standings_history(rows: DataFrame, start, end, partitions: int | None = None) -> DataFrame:
     """(team, match_date, position, matches, points, goal_diff) for every day each team played.
 
@@ -79,8 +88,8 @@ def standings_history(rows: DataFrame, start, end, partitions: int | None = None
     spark = rows.sparkSession
     work_root(spark)
     start_lit, end_lit = F.lit(start).cast("date"), F.lit(end).cast("date")
-    n_days = spark.range(1).select(F.datediff(end_lit, start_lit) + 1).first()[0]
-    if n_days is None or n_days <= 0:
+    n_days = (_as_date(end) - _as_date(start)).days + 1
+    if n_days <= 0:
         return spark.createDataFrame([], "team STRING, match_date DATE, position INT, matches BIGINT, "
                                          "points BIGINT, goal_diff BIGINT")
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

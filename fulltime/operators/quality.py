@@ -31,6 +31,12 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def payload_digest(column: str = "payload"):
+    """32-byte SHA-256 digest of a payload text: distinct texts are counted by their digest, so the
+    distinct aggregation shuffles 32 bytes per text instead of the text itself."""
+    return F.unhex(F.sha2(F.col(column), 256))
+
+
 def raw_load_summary(raw: DataFrame) -> DataFrame:
     """Per load (source, ingested_at): rows, distinct payloads, repeats, staged rows, date span."""
     typed = typed_match_fields(raw)
@@ -38,7 +44,7 @@ def raw_load_summary(raw: DataFrame) -> DataFrame:
     staged_date = F.when(staged, F.col("match_date"))
     return typed.groupBy("source", "ingested_at").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("payload").alias("distinct_payloads"),
+        F.count_distinct(payload_digest()).alias("distinct_payloads"),
         F.count_if(staged).alias("staged_rows"),
         F.min(staged_date).alias("first_match_date"),
         F.max(staged_date).alias("last_match_date"),

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fulltime.functions.columns import half_up_ratio, month_start, safe_ratio
 from fulltime.operators.feeds import failed_fetches
 from fulltime.operators.league import official_order
+from fulltime.operators.quality import payload_digest
 from fulltime.operators.staging import stage_matches, typed_match_fields
 from fulltime.operators.team_rows import in_range, team_matches
 from fulltime.operators.trends import running_ppg
@@ -94,7 +95,7 @@ def load_monitor_streams(raw: DataFrame, stats_root: str, distinct_root: str, ch
         F.min(staged_date).alias("first_match_date"), F.max(staged_date).alias("last_match_date"),
     )
     distinct = (
-        raw.select("source", "ingested_at", F.sha2("payload", 256).alias("digest"))
+        raw.select("source", "ingested_at", payload_digest().alias("digest"))
         .dropDuplicates(["source", "ingested_at", "digest"])
         .groupBy("source", "ingested_at").agg(F.count(F.lit(1)).alias("distinct_payloads"))
     )
