@@ -226,3 +226,13 @@ def approx_goal_quantiles(staged: DataFrame, accuracy: int = 10000) -> DataFrame
         .agg(F.count(F.lit(1)).alias("matches"), q.alias("_q"))
         .select("division", "matches", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def team_list(table: DataFrame) -> DataFrame:
+    """The teams of a league table in its position order (for pickers and filters)."""
+    return table.select("position", "team").orderBy("position")
+
+
+def sort_kpis(kpis: DataFrame) -> DataFrame:
+    """KPIs by points, highest first; ties by name so the order is stable."""
+    return kpis.orderBy(F.desc("points"), F.asc("team"))

@@ -91,3 +91,31 @@ class VersionedTable:
             df.write.mode("overwrite").parquet(f"{path}/{name}")
         folders.mark_committed(self.spark, path)
         return path
+
+
+def run_sql(spark: SparkSession, statement: str, views: dict[str, DataFrame], **params) -> DataFrame:
+    """Run a SQL statement over the given frames, registered as temporary views under their keys,
+    with named parameters bound by Spark (``:start``, ``:end``...) rather than pasted into the text.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(statement, args=params)
+
+
+# The league table written in SQL over a staged-matches view, with bound date parameters.
+STANDINGS_SPARK_SQL = """
+WITH sides AS (
+  SELECT s.team, s.goals_for, s.goals_against,
+         CASE WHEN s.goals_for > s.goals_against THEN 3 WHEN s.goals_for = s.goals_against THEN 1 ELSE 0 END
+           AS points
+  FROM staged_matches
+  LATERAL VIEW inline(array(
+      named_struct('team', home_team, 'goals_for', home_goals, 'goals_against', away_goals),
+      named_struct('team', away_team, 'goals_for', away_goals, 'goals_against', home_goals))) s
+  WHERE match_date BETWEEN :start AND :end
+)
+SELECT team, count(*) AS matches, CAST(sum(points) AS BIGINT) AS points, sum(goals_for) AS goals_for,
+       sum(goals_against) AS goals_against, sum(goals_for) - sum(goals_against) AS goal_diff,
+       try_divide(CAST(sum(points) AS DOUBLE), CAST(count(*) AS DOUBLE)) AS points_per_game
+FROM sides GROUP BY team
+"""

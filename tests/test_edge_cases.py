@@ -156,3 +156,18 @@ def test_empty_range_keeps_schema(spark):
     table = league.standings(team_matches(in_range(staging.stage_matches(raw), "2023-01-01", "2022-01-01")))
     assert table.count() == 0
     assert table.columns == list(league.STANDINGS_COLUMNS)
+
+
+def test_sql_path_gives_the_same_totals(spark):
+    from collections import Counter
+
+    from fulltime.plans.tables import STANDINGS_SPARK_SQL, run_sql
+
+    staged = staging.stage_matches(raw_from_csv(spark, {"mini.csv": MINI_LEAGUE_CSV}))
+    via_sql = run_sql(spark, STANDINGS_SPARK_SQL, {"staged_matches": staged},
+                      start=dt.date(2022, 8, 5), end=dt.date(2023, 5, 27))
+    via_frames = league.standings(team_matches(in_range(staged, "2022-08-05", "2023-05-27"))).drop("position")
+    assert Counter(map(tuple, via_sql.collect())) == Counter(map(tuple, via_frames.select(*via_sql.columns).collect()))
+    assert [r.team for r in league.team_list(league.standings(team_matches(in_range(staged, "2022-08-05",
+                                                                                     "2023-05-27")))).collect()] \
+        == ["Duna", "Brio", "Alba", "Cova"]
