@@ -8,12 +8,11 @@ from fulltime.functions.columns import (
     month_start,
     parse_goals,
     parse_match_date,
-    payload_struct,
     ppg_text,
     safe_ratio,
 )
 
 __all__ = [
     "MISSING_TOKENS", "escape_html", "half_up_ratio", "match_points", "month_start",
-    "parse_goals", "parse_match_date", "payload_struct", "ppg_text", "safe_ratio",
+    "parse_goals", "parse_match_date", "ppg_text", "safe_ratio",
 ]

@@ -5,8 +5,6 @@ These keep the work inside Spark's generated code: no Python runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,16 +26,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def payload_struct(payload, keys: Iterable[str]) -> Column:
-    """Parse a JSON object text once and expose the named keys as text.
-
-    Keys match exactly (case-sensitive). An absent key or a JSON null gives NULL; a string gives
-    its text, a number its digits. Text that is not a JSON object gives NULL for every key.
-    """
-    schema = ", ".join(f"`{k}` STRING" for k in keys)
-    return F.from_json(_col(payload), schema)
-
-
 # Shapes a date text must have before a pattern is tried: four-digit years, one- or two-digit
 # days and months, English month abbreviations. Checking the shape first keeps the parser from
 # failing (and throwing) on texts that cannot match.

@@ -323,15 +323,19 @@ def ppg_chart(spark: SparkSession, tables_dir: str, start: str = SEASON_START, e
               division: str | None = None, season: str | None = None) -> DataFrame:
     """Running PPG laid out wide for a chart: one row per date, one column per team.
 
-    The chart covers the teams of one league (division and season; by default the league of the
-    featured team in the range), since a chart column per team of every league would not be read.
+    The chart covers the teams of one league (division and season; by default the league the
+    featured team played most in within the range), since a chart column per team of every league
+    would not be read.
     """
     staged = in_range(_staged(spark, tables_dir), start, end)
     if division is None or season is None:
-        first = staged_for_team(staged, FEATURED_TEAM).select("division", "season").limit(1).collect()
-        if not first:
+        # The league the featured team played most matches in within the range.
+        leagues = (staged_for_team(staged, FEATURED_TEAM).groupBy("division", "season").count()
+                   .orderBy(F.desc("count"), F.asc_nulls_last("division"), F.asc_nulls_last("season")))
+        main = leagues.first()
+        if main is None:
             return spark.createDataFrame([], "match_date DATE")
-        division, season = first[0]["division"], first[0]["season"]
+        division, season = main["division"], main["season"]
     league_rows = staged.where(F.col("division").eqNullSafe(division) & F.col("season").eqNullSafe(season))
     rows = split_sides(league_rows)
     teams = [r["team"] for r in rows.select("team").distinct().orderBy("team").collect()]

@@ -50,10 +50,9 @@ def team_totals(rows: DataFrame, *group_cols: str) -> DataFrame:
 
 def team_kpis(rows: DataFrame) -> DataFrame:
     """Per-team totals over every row given, with points per match rounded half up to 3 places."""
-    return rows.groupBy("team").agg(*_totals()).select(
-        "team", "matches", "points", "goals_for", "goals_against",
-        half_up_ratio("points", "matches", 3).alias("points_per_match"),
-    )
+    return rows.groupBy("team").agg(*_totals()).withColumn(
+        "points_per_match", half_up_ratio("points", "matches", 3)
+    ).select(*KPI_COLUMNS)
 
 
 def standings(rows: DataFrame) -> DataFrame:

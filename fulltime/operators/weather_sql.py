@@ -16,8 +16,10 @@ FROM (SELECT source, ingested_at,
              json_extract_string(j, '$.sflag') AS sflag, json_extract_string(j, '$.obs_time') AS obs_time
       FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM raw_weather))"""
 
-STAGED_WEATHER_SQL = f"""SELECT station, obs_date, element, value, raw_value, mflag, qflag, sflag, obs_time, source,
-       ingested_at
+STAGED_WEATHER_SQL = f"""SELECT station, obs_date, element, value,
+       CASE element WHEN 'TMAX' THEN 'degC' WHEN 'TMIN' THEN 'degC' WHEN 'PRCP' THEN 'mm' WHEN 'SNWD' THEN 'mm'
+                    WHEN 'AWND' THEN 'm/s' END AS unit,
+       raw_value, mflag, qflag, sflag, obs_time, source, ingested_at
 FROM (SELECT *, row_number() OVER (PARTITION BY station, obs_date, element
                                    ORDER BY ingested_at DESC, raw_value DESC NULLS LAST, value DESC NULLS LAST,
                                             mflag DESC NULLS LAST, qflag DESC NULLS LAST, sflag DESC NULLS LAST,
