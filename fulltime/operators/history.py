@@ -92,7 +92,6 @@ def standings_history(rows: DataFrame, start, end, partitions: int | None = None
     if n_days <= 0:
         return spark.createDataFrame([], "team STRING, match_date DATE, position INT, matches BIGINT, "
                                          "points BIGINT, goal_diff BIGINT")
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     per_day = rows.groupBy("team", "match_date").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("points").alias("_p"),
@@ -120,9 +119,9 @@ def standings_history(rows: DataFrame, start, end, partitions: int | None = None
     closes = snaps.where(F.col("_next").isNotNull()).select(
         *base, F.lit(1).alias("_kind"), day_index(F.col("_next")).alias("_day"), F.lit(-1).alias("_w"))
     order = _ranking_order()
+    items = queries.unionByName(opens).unionByName(closes)
     parted = (
-        queries.unionByName(opens).unionByName(closes)
-        .repartitionByRange(n_parts, *order)
+        (items.repartitionByRange(partitions, *order) if partitions else items.repartitionByRange(*order))
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)

@@ -31,9 +31,11 @@ def assign_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     """
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution merges neighbouring ranges by measured size,
+    # so a small table is not spread over hundreds of near-empty partitions.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     numbered = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
