@@ -116,25 +116,62 @@ def load_monitor_view(stats: DataFrame, distinct: DataFrame) -> DataFrame:
     )
 
 
+_PAIRED_SCHEMA = "file_id BIGINT, line_no INT, text STRING, header STRING"
+_HEADER_STATE_SCHEMA = "header STRING, pending STRING"
+
+
+def _pair_lines_with_header(key, batches, state):
+    """Per file: emit record lines together with the file's header line.
+
+    The state keeps the header once seen, and the record lines that arrived before it (as JSON);
+    those are released when the header comes. After that the state is just the header.
+    """
+    import json
+
+    import pandas as pd
+
+    file_id = key[0]
+    header, pending = (state.get if state.exists else (None, "[]"))
+    waiting = json.loads(pending)
+    out = []
+    for pdf in batches:
+        first = pdf[pdf["line_no"] == 1]
+        if header is None and len(first):
+            header = first["text"].iloc[0]
+        body = pdf[pdf["line_no"] > 1]
+        if header is None:
+            waiting.extend([int(n), t] for n, t in zip(body["line_no"], body["text"]))
+        else:
+            out.append(body[["line_no", "text"]])
+    if header is not None and waiting:
+        out.append(pd.DataFrame(waiting, columns=["line_no", "text"]))
+        waiting = []
+    state.update((header, json.dumps(waiting)))
+    if out:
+        lines = pd.concat(out, ignore_index=True)
+        yield pd.DataFrame({"file_id": file_id, "line_no": lines["line_no"].astype("int32"),
+                            "text": lines["text"], "header": header})
+
+
 def ingest_feed_stream(lines: DataFrame, sources: DataFrame, raw_path: str, checkpoint: str,
                        source: str = "CSV", once: bool = True) -> StreamingQuery:
     """Load feed lines into the raw table as they arrive.
 
-    Header lines and record lines of the same stream meet in a stream-stream join on file_id, so a
-    record that arrives before its header waits in the join state and is loaded when the header
-    comes. ``sources`` is a static table of fetches; only status 200 is loaded. Each record is
-    stamped with the UTC time of the micro-batch that loads it.
+    Lines are grouped by file with ``applyInPandasWithState``: a record line that arrives before
+    its header waits in the file's state and is released when the header comes, so nothing is lost
+    to arrival order, while the state of a file whose header has arrived is only that header.
+    Parsing and packing then run as Spark expressions. ``sources`` is a static table of fetches;
+    only status 200 is loaded. Each record is stamped with the UTC time of its micro-batch.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     ok = sources.where(F.col("http_status") == 200).select("file_id")
-    headers = lines.where(F.col("line_no") == 1).select(
-        F.col("file_id").alias("h_file_id"), split_csv_line(strip_bom(F.col("text"))).alias("header"))
-    records = lines.where(F.col("line_no") > 1).join(ok, "file_id", "left_semi").select(
-        "file_id", split_csv_line(F.col("text")).alias("values"))
-    joined = records.join(headers, F.col("file_id") == F.col("h_file_id"))
+    paired = lines.join(ok, "file_id", "left_semi").groupBy("file_id").applyInPandasWithState(
+        _pair_lines_with_header, _PAIRED_SCHEMA, _HEADER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     batch_time = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
-    rows = joined.select(
+    rows = paired.select(
         F.lit(source).alias("source"), batch_time.cast("timestamp_ntz").alias("ingested_at"),
-        packed_payload("header", "values").alias("payload"),
+        packed_payload(split_csv_line(strip_bom(F.col("header"))), split_csv_line(F.col("text"))).alias("payload"),
     )
     writer = rows.writeStream.format("parquet").option("path", raw_path).outputMode("append")
     return start(writer, checkpoint, once)

@@ -38,8 +38,8 @@ def _leave_a_stopped_batch(spark, root, rows):
 
 def test_incremental_ingest_loads_each_fetch_once(spark, medium_dir):
     sources, lines = read_table(spark, medium_dir, "feed_sources"), read_table(spark, medium_dir, "feed_lines")
-    reference = RawTable(spark, _tmp("raw") + "/raw")
-    full = ingest_feed_files(reference, sources, lines, dt.datetime(2024, 1, 1)).appended
+    one_run = RawTable(spark, _tmp("raw") + "/raw")
+    full = ingest_feed_files(one_run, sources, lines, dt.datetime(2024, 1, 1)).appended
     want = Counter((r.source, json.dumps(json.loads(r.payload), sort_keys=True)) for r in full.collect())
 
     raw = RawTable(spark, _tmp("raw") + "/raw")
