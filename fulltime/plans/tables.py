@@ -24,12 +24,39 @@ CSV_READ_OPTIONS = {
 }
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Rebuild the table at ``path`` from ``df`` in full and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def write_staged_matches(staged: DataFrame, path: str) -> DataFrame:
+    """Store staged matches partitioned by the year of match_date, so date-range marts read only
+    the years they need (see :func:`read_staged_matches`)."""
+    from pyspark.sql import functions as F
+
+    with_year = staged.withColumn("match_year", F.year("match_date"))
+    with_year.write.mode("overwrite").partitionBy("match_year").parquet(path)
+    return read_staged_matches(staged.sparkSession, path)
+
+
+def read_staged_matches(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Stored staged matches, optionally limited to a date range; the year predicate prunes whole
+    partitions before any file is opened, the date predicate then applies to the rows."""
+    from pyspark.sql import functions as F
+
+    from fulltime.operators.staging import STAGED_COLUMNS
+
+    df = spark.read.parquet(path)
+    if start is not None and end is not None:
+        lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+        df = df.where(F.col("match_year").between(F.year(lo), F.year(hi)) & F.col("match_date").between(lo, hi))
+    return df.select(*STAGED_COLUMNS)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write any result as CSV files with one header row each (a folder of parts)."""
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

@@ -171,3 +171,15 @@ def test_sql_path_gives_the_same_totals(spark):
     assert [r.team for r in league.team_list(league.standings(team_matches(in_range(staged, "2022-08-05",
                                                                                      "2023-05-27")))).collect()] \
         == ["Duna", "Brio", "Alba", "Cova"]
+
+
+def test_staged_table_by_year_prunes_to_the_range(spark):
+    from fulltime.plans.tables import read_staged_matches, write_staged_matches
+
+    staged = staging.stage_matches(raw_from_csv(spark, {"mini.csv": MINI_LEAGUE_CSV}))
+    path = tempfile.mkdtemp(prefix="fulltime-stg-") + "/stg"
+    write_staged_matches(staged, path)
+    season = read_staged_matches(spark, path, "2022-08-05", "2023-05-27")
+    assert season.count() == 6
+    plan = season._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(match_year" in plan
