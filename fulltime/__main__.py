@@ -3,8 +3,8 @@
     python -m fulltime standings /data/tables /data/out/standings --param start=2023-08-01 \\
         --param end=2024-05-31
 
-The result is written as Parquet (``--format csv`` for CSV with a header). ``--list`` prints the
-job names.
+The result is written as Parquet (``--format csv`` for CSV with a header) to a path that must not
+exist yet. ``--list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.format == "csv":
         export_csv(result, args.out)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     return 0
 
 

@@ -17,12 +17,11 @@ from fulltime.operators import feeds, league, quality, report, staging, trends,
 from fulltime.plans import export, ingest, merge, refresh, semistructured
 from fulltime.plans.ingest import RawTable
 from fulltime.plans.staging_runs import StagedTable, stage_new_loads
-from fulltime.plans.tables import VersionedTable
-from fulltime.session import fresh_dir
+from fulltime.plans.tables import VersionedTable, replace_table, write_staged_matches
+from fulltime.session import fresh_dir, work_root
 from fulltime.sources import feed_csv
 from fulltime.streaming import queries as stream_queries
 from fulltime.streaming import runner
-from fulltime.plans import folders
 from fulltime.operators.team_rows import in_range, staged_for_team, team_matches as split_sides
 from fulltime.sources.tables import read_table
 
@@ -51,14 +50,20 @@ def _rows_in_range(spark, tables_dir, start, end) -> DataFrame:
 
 # -- staging -----------------------------------------------------------------------------------
 
+def tables_root(spark: SparkSession) -> str:
+    """Where the jobs keep the tables they replace: under the session's shared work folder."""
+    return f"{work_root(spark)}/fulltime-tables"
+
+
 def stage_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed staged matches (month-first slash dates)."""
-    return _staged(spark, tables_dir)
+    """Replace the staged matches table (month-first slash dates) and return it."""
+    return write_staged_matches(_staged(spark, tables_dir), f"{tables_root(spark)}/stg_matches")
 
 
 def stage_matches_day_first(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed staged matches for feeds that write slash dates day first."""
-    return _staged(spark, tables_dir, day_first=True)
+    """Replace the staged matches table of a day-first feed and return it."""
+    return write_staged_matches(_staged(spark, tables_dir, day_first=True),
+                                f"{tables_root(spark)}/stg_matches_day_first")
 
 
 def team_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,15 +77,17 @@ def distinct_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows that staging drops, with the first failed rule."""
-    return staging.rejected_matches(read_table(spark, tables_dir, "raw_matches"))
+    """Write the raw rows that staging drops, with the first failed rule, to the quarantine table."""
+    rejected = staging.rejected_matches(read_table(spark, tables_dir, "raw_matches"))
+    return replace_table(rejected, f"{tables_root(spark)}/quarantine_raw_matches")
 
 
 # -- league tables -----------------------------------------------------------------------------
 
 def team_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-team totals over all staged matches."""
-    return league.team_kpis(split_sides(_staged(spark, tables_dir)))
+    """Stage the raw rows, then replace the KPI table with per-team totals over all of them."""
+    staged = stage_matches(spark, tables_dir)
+    return replace_table(league.team_kpis(split_sides(staged)), f"{tables_root(spark)}/mart_kpis")
 
 
 def standings(spark: SparkSession, tables_dir: str, start: str = SEASON_START, end: str = SEASON_END) -> DataFrame:
@@ -417,12 +424,8 @@ def stream_ppg_timeseries(spark: SparkSession, tables_dir: str, start: str = SEA
     """Running points per game kept current from the raw stream, late rows included."""
     out = fresh_dir(spark, "stream_ppg_timeseries")
     raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
-    runner.run_until_done(stream_queries.ppg_stream(raw, start, end, f"{out}/rows", f"{out}/series",
-                                                    f"{out}/checkpoint"))
-    series = folders.read_parquet_or_empty(
-        spark, [f"{out}/series"] if folders.exists(spark, f"{out}/series") else [],
-        export.MART_SCHEMAS["team_ppg_timeseries"] + ", bucket INT")
-    return series.drop("bucket")
+    runner.run_until_done(stream_queries.ppg_stream(raw, start, end, f"{out}/series", f"{out}/checkpoint"))
+    return runner.latest_snapshot(spark, f"{out}/series", export.MART_SCHEMAS["team_ppg_timeseries"])
 
 
 def standings_history(spark: SparkSession, tables_dir: str, start: str = SEASON_START,

@@ -53,13 +53,24 @@ def committed_batches(spark: SparkSession, root: str, prefix: str = "batch") ->
             if name.startswith(prefix + "=") and committed(spark, f"{root}/{name}")]
 
 
+def version_folder_name(number: int) -> str:
+    """``v=<number>-<unique id>``: every attempt writes its own folder, so a retried or restarted
+    writer never has to remove what an earlier attempt left behind."""
+    return f"v={number:09d}-{uuid.uuid4().hex[:12]}"
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(version, path) of committed version folders ``v=<n>``, oldest first."""
-    out = []
+    """(version, path) of committed version folders, oldest first; of two committed attempts at the
+    same version the later-named one counts."""
+    out = {}
     for name in child_dirs(spark, root):
-        if name.startswith("v=") and name[2:].isdigit() and committed(spark, f"{root}/{name}"):
-            out.append((int(name[2:]), f"{root}/{name}"))
-    return sorted(out)
+        if not name.startswith("v="):
+            continue
+        number = name[2:].split("-", 1)[0]
+        if number.isdigit() and committed(spark, f"{root}/{name}"):
+            path = f"{root}/{name}"
+            out[int(number)] = max(out.get(int(number), path), path)
+    return sorted(out.items())
 
 
 def read_parquet_or_empty(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:

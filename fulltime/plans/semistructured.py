@@ -18,11 +18,11 @@ def semistructured_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_semistructured(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Write both tables and return one row per raw row: the stored value as JSON text (NULL for
-    quarantined rows) and whether it was valid."""
+    """Write both tables (at new paths) and return one row per raw row: the stored value as JSON
+    text (NULL for quarantined rows) and whether it was valid."""
     valid, invalid = semistructured_split(raw)
-    valid.write.mode("overwrite").parquet(table_path)
-    invalid.write.mode("overwrite").parquet(quarantine_path)
+    valid.write.mode("errorifexists").parquet(table_path)
+    invalid.write.mode("errorifexists").parquet(quarantine_path)
     spark = raw.sparkSession
     stored = spark.read.parquet(table_path).select(
         "source", "ingested_at", F.to_json("payload").alias("payload_json"), F.lit(True).alias("valid"))

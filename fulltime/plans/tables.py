@@ -24,44 +24,45 @@ CSV_READ_OPTIONS = {
 }
 
 
-def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Rebuild the table at ``path`` from ``df`` in full and return the stored rows."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def write_staged_matches(staged: DataFrame, path: str) -> DataFrame:
-    """Store staged matches partitioned by the year of match_date, so date-range marts read only
-    the years they need (see :func:`read_staged_matches`)."""
+def replace_table(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the table at ``root`` by ``df`` in full and return the stored rows.
+
+    The rows go to a new committed version folder; readers of the table see the newest committed
+    version, so the replacement is all-or-nothing and nothing older is deleted.
+    """
+    table = VersionedTable(df.sparkSession, root)
+    table.commit({"rows": df}, partition_by={"rows": partition_by} if partition_by else None)
+    return table.read_part("rows")
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write any result as CSV files with one header row each (a folder of parts) at a new path."""
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def write_staged_matches(staged: DataFrame, root: str) -> DataFrame:
+    """Replace the staged matches table, stored by the year of match_date so date-range marts read
+    only the years they need (see :func:`read_staged_matches`)."""
     from pyspark.sql import functions as F
 
-    with_year = staged.withColumn("match_year", F.year("match_date"))
-    with_year.write.mode("overwrite").partitionBy("match_year").parquet(path)
-    return read_staged_matches(staged.sparkSession, path)
+    replace_table(staged.withColumn("match_year", F.year("match_date")), root, ("match_year",))
+    return read_staged_matches(staged.sparkSession, root)
 
 
-def read_staged_matches(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
-    """Stored staged matches, optionally limited to a date range; the year predicate prunes whole
-    partitions before any file is opened, the date predicate then applies to the rows."""
+def read_staged_matches(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """The current staged matches, optionally limited to a date range; the year predicate prunes
+    whole partitions before any file is opened, the date predicate then applies to the rows."""
     from pyspark.sql import functions as F
 
     from fulltime.operators.staging import STAGED_COLUMNS
 
-    df = spark.read.parquet(path)
+    df = VersionedTable(spark, root).read_part("rows")
     if start is not None and end is not None:
         lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
         df = df.where(F.col("match_year").between(F.year(lo), F.year(hi)) & F.col("match_date").between(lo, hi))
     return df.select(*STAGED_COLUMNS)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write any result as CSV files with one header row each (a folder of parts)."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-
-
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
@@ -85,9 +86,9 @@ def as_text_columns(df: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table whose every state is a committed folder ``v=<n>``; the highest is current.
+    """A table whose every state is a committed version folder; the highest version is current.
 
-    Each version may carry named parts (for example ``rows`` and ``loads``); a new version is
+    Each version may carry named parts (for example ``kpis`` and ``loads``); a new version is
     visible only after all its parts are written.
     """
 
@@ -101,8 +102,12 @@ class VersionedTable:
         versions = self.versions()
         return versions[-1][1] if versions else None
 
-    def read_part(self, part: str, schema: str) -> DataFrame:
+    def read_part(self, part: str, schema: str | None = None) -> DataFrame:
         path = self.current_path()
+        if schema is None:
+            if path is None:
+                raise FileNotFoundError(f"no committed version under {self.root}")
+            return self.spark.read.parquet(f"{path}/{part}")
         return folders.read_parquet_or_empty(self.spark, [f"{path}/{part}"] if path else [], schema)
 
     def read_all(self, part: str, schema: str) -> DataFrame:
@@ -110,12 +115,19 @@ class VersionedTable:
         paths = [f"{p}/{part}" for _, p in self.versions() if folders.exists(self.spark, f"{p}/{part}")]
         return folders.read_parquet_or_empty(self.spark, paths, schema)
 
-    def commit(self, parts: dict[str, DataFrame]) -> str:
+    def commit(self, parts: dict[str, DataFrame], partition_by: dict[str, tuple[str, ...]] | None = None,
+               csv_parts: tuple[str, ...] = ()) -> str:
+        """Write a new version from ``parts`` (Parquet; also CSV for names in ``csv_parts``)."""
         versions = self.versions()
         number = versions[-1][0] + 1 if versions else 0
-        path = f"{self.root}/v={number:09d}"
+        path = f"{self.root}/{folders.version_folder_name(number)}"
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            writer = df.write.mode("errorifexists")
+            if partition_by and partition_by.get(name):
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{path}/{name}")
+        for name in csv_parts:
+            export_csv(self.spark.read.parquet(f"{path}/{name}"), f"{path}/{name}_csv")
         folders.mark_committed(self.spark, path)
         return path
 

@@ -12,7 +12,7 @@ from fulltime.operators.league import official_order
 from fulltime.operators.quality import payload_digest
 from fulltime.operators.staging import stage_matches, typed_match_fields
 from fulltime.operators.team_rows import in_range, team_matches
-from fulltime.operators.trends import running_ppg
+from fulltime.operators.trends import count_copies, running_ppg_from_counts
 from fulltime.sources.feed_csv import packed_payload, split_csv_line, strip_bom
 from fulltime.streaming.runner import snapshot_sink, start
 
@@ -177,29 +177,15 @@ def ingest_feed_stream(lines: DataFrame, sources: DataFrame, raw_path: str, chec
     return start(writer, checkpoint, once)
 
 
-def ppg_stream(raw: DataFrame, start_date, end_date, rows_root: str, series_root: str, checkpoint: str,
-               buckets: int = 64, once: bool = True) -> StreamingQuery:
+def ppg_stream(raw: DataFrame, start_date, end_date, series_root: str, checkpoint: str,
+               once: bool = True) -> StreamingQuery:
     """Running points per game kept current, late matches included.
 
-    Each micro-batch appends its team rows to a row store (one folder per batch id, rewritten if the
-    batch runs again) partitioned by a hash bucket of the team; then it recomputes the series of
-    every team in the touched buckets and overwrites just those bucket partitions of the series
-    table. A late row therefore re-numbers its team's later rows.
+    The state store keeps one count per distinct team row of the range (complete mode); each batch
+    rebuilds the series from those counts with the same skew-safe steps as the batch job and writes
+    it as a new snapshot, so a late row re-numbers its team's later rows.
     """
-    bucket = F.pmod(F.xxhash64("team"), F.lit(buckets)).cast("int").alias("bucket")
-    rows = team_matches(in_range(stage_matches(raw), start_date, end_date))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tagged = batch.select("*", bucket)
-        tagged.write.mode("overwrite").partitionBy("bucket").parquet(f"{rows_root}/batch_id={batch_id}")
-        touched = [r["bucket"] for r in tagged.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        history = spark.read.parquet(rows_root).where(F.col("bucket").isin(touched)).drop("batch_id")
-        series = running_ppg(history.drop("bucket")).select("*", bucket)
-        (series.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(series_root))
-
-    writer = rows.writeStream.outputMode("append").foreachBatch(write)
+    counts = count_copies(team_matches(in_range(stage_matches(raw), start_date, end_date)))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(
+        snapshot_sink(series_root, running_ppg_from_counts))
     return start(writer, checkpoint, once)

@@ -183,3 +183,14 @@ def test_staged_table_by_year_prunes_to_the_range(spark):
     assert season.count() == 6
     plan = season._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(match_year" in plan
+
+
+def test_running_ppg_with_many_copies_of_one_row(spark):
+    # One made-up match loaded 10,000 times, plus one other match on a later day.
+    copies = 10_000
+    base = staging.stage_matches(raw_from_records(spark, [match("A", "B", 2, 1, date="2022-09-01")]))
+    many = base.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_k").unionByName(
+        staging.stage_matches(raw_from_records(spark, [match("A", "C", 0, 0, date="2022-09-02")])))
+    series = trends.running_ppg(team_matches(many)).where(F.col("team") == "A")
+    got = sorted((r.cum_matches, r.cum_points) for r in series.collect())
+    assert got == [(i, 3 * i) for i in range(1, copies + 1)] + [(copies + 1, 3 * copies + 1)]

@@ -95,3 +95,21 @@ def test_ppg_chart_has_one_column_per_team_of_the_league(spark, small_dir):
     wide = jobs.ppg_chart(spark, small_dir)
     assert wide.columns[0] == "match_date"
     assert wide.select("match_date").distinct().count() == wide.count()
+
+
+def test_mart_csv_exports_hold_the_mart_rows(spark, small_dir):
+    import tempfile
+
+    from fulltime.plans.export import MART_SCHEMAS, read_mart_csv
+    from fulltime.plans.tables import VersionedTable
+
+    out = tempfile.mkdtemp(prefix="fulltime-marts-") + "/marts"
+    counts = {r.mart: r.row_count for r in jobs.export_marts(spark, small_dir, out_dir=out).collect()}
+    assert set(counts) == set(MART_SCHEMAS)
+    for name in MART_SCHEMAS:
+        stored = VersionedTable(spark, f"{out}/{name}").read_part("rows")
+        from_csv = read_mart_csv(spark, out, name)
+        assert stored.count() == counts[name]
+        assert Counter(spark_rows(from_csv)) == Counter(spark_rows(stored.select(*from_csv.columns)))
+    again = {r.mart: r.row_count for r in jobs.export_marts(spark, small_dir, out_dir=out).collect()}
+    assert again == counts

@@ -5,20 +5,27 @@ from __future__ import annotations
 import pytest
 
 from fulltime import jobs
+from fulltime.operators import league, staging
+from fulltime.operators.team_rows import team_matches
+from fulltime.sources.tables import read_table
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _raw(spark, tables_dir):
+    return read_table(spark, tables_dir, "raw_matches")
+
+
 def test_staging_parses_each_payload_once(spark, small_dir):
-    plan = _plan(jobs.stage_matches(spark, small_dir))
+    plan = _plan(staging.stage_matches(_raw(spark, small_dir)))
     assert plan.count("json_tuple(") == 1
     assert "from_json" not in plan
 
 
 def test_scan_reads_only_the_needed_columns(spark, small_dir):
-    plan = jobs.team_kpis(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(league.team_kpis(team_matches(staging.stage_matches(_raw(spark, small_dir)))))
     assert "ReadSchema: struct<payload:string>" in plan
 
 
@@ -33,7 +40,11 @@ def test_no_cartesian_or_nested_loop_joins(spark, small_dir, name):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-def test_running_ppg_shuffles_rows_once(spark, small_dir):
-    plan = _plan(jobs.ppg_timeseries(spark, small_dir))
-    # One exchange of the rows by (team, match_date); the per-day offsets reuse it.
-    assert "ReusedExchange" in plan or plan.count("hashpartitioning(team") <= 3
+def test_running_ppg_counts_copies_once_and_reuses_that_shuffle(spark, small_dir):
+    df = jobs.ppg_timeseries(spark, small_dir)
+    df.collect()
+    plan = _plan(df)
+    assert "isFinalPlan=true" in plan
+    # Copies are counted once; the per-day offsets branch reads the same shuffle output.
+    assert "ReusedExchange" in plan
+    assert "partial_count(1)" in plan
