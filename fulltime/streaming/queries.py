@@ -124,7 +124,8 @@ def _pair_lines_with_header(key, batches, state):
     """Per file: emit record lines together with the file's header line.
 
     The state keeps the header once seen, and the record lines that arrived before it (as JSON);
-    those are released when the header comes. After that the state is just the header.
+    those are released when the header comes. Lines are emitted batch by batch as they are read,
+    so a very large file never has to be held in memory at once.
     """
     import json
 
@@ -133,24 +134,25 @@ def _pair_lines_with_header(key, batches, state):
     file_id = key[0]
     header, pending = (state.get if state.exists else (None, "[]"))
     waiting = json.loads(pending)
-    out = []
+
+    def paired(frame):
+        return pd.DataFrame({"file_id": file_id, "line_no": frame["line_no"].astype("int32"),
+                             "text": frame["text"], "header": header})
+
     for pdf in batches:
         first = pdf[pdf["line_no"] == 1]
         if header is None and len(first):
             header = first["text"].iloc[0]
-        body = pdf[pdf["line_no"] > 1]
+        body = pdf[pdf["line_no"] > 1][["line_no", "text"]]
         if header is None:
             waiting.extend([int(n), t] for n, t in zip(body["line_no"], body["text"]))
-        else:
-            out.append(body[["line_no", "text"]])
-    if header is not None and waiting:
-        out.append(pd.DataFrame(waiting, columns=["line_no", "text"]))
-        waiting = []
+            continue
+        if waiting:
+            yield paired(pd.DataFrame(waiting, columns=["line_no", "text"]))
+            waiting = []
+        if len(body):
+            yield paired(body)
     state.update((header, json.dumps(waiting)))
-    if out:
-        lines = pd.concat(out, ignore_index=True)
-        yield pd.DataFrame({"file_id": file_id, "line_no": lines["line_no"].astype("int32"),
-                            "text": lines["text"], "header": header})
 
 
 def ingest_feed_stream(lines: DataFrame, sources: DataFrame, raw_path: str, checkpoint: str,
