@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def merge_team_kpis(staged: DataFrame, table: VersionedTable) -> DataFrame:
     records the loads it merged; a load already recorded is never added again.
     """
     merged_loads = table.read_all("loads", LOAD_SCHEMA)
-    new_rows = staged.join(merged_loads, ["source", "ingested_at"], "left_anti")
+    new_rows = staged.join(merged_loads, ["source", "ingested_at"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     new_totals = team_matches(new_rows).groupBy("team").agg(
         F.count(F.lit(1)).alias("n_matches"),
         F.sum("points").cast("bigint").alias("n_points"),
@@ -47,7 +48,10 @@ def merge_team_kpis(staged: DataFrame, table: VersionedTable) -> DataFrame:
         _add_nullable("goals_for", "n_goals_for").alias("goals_for"),
         _add_nullable("goals_against", "n_goals_against").alias("goals_against"),
     ).withColumn("points_per_match", half_up_ratio("points", "matches", 3))
-    path = table.commit({"kpis": kpis, "loads": new_rows.select("source", "ingested_at").distinct()})
+    try:
+        path = table.commit({"kpis": kpis, "loads": new_rows.select("source", "ingested_at").distinct()})
+    finally:
+        new_rows.unpersist()
     return table.spark.read.schema(KPI_SCHEMA).parquet(f"{path}/kpis")
 
 
@@ -72,8 +76,11 @@ def merge_match_store(staged: DataFrame, table: VersionedTable) -> DataFrame:
     re-offered they cannot beat themselves in :func:`newest_per_match`.
     """
     merged_loads = table.read_all("loads", LOAD_SCHEMA)
-    new_rows = staged.join(merged_loads, ["source", "ingested_at"], "left_anti")
+    new_rows = staged.join(merged_loads, ["source", "ingested_at"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     current = table.read_part("rows", STAGED_SCHEMA)
     store = newest_per_match(current.unionByName(new_rows.select(*STAGED_COLUMNS)))
-    path = table.commit({"rows": store, "loads": new_rows.select("source", "ingested_at").distinct()})
+    try:
+        path = table.commit({"rows": store, "loads": new_rows.select("source", "ingested_at").distinct()})
+    finally:
+        new_rows.unpersist()
     return table.spark.read.schema(STAGED_SCHEMA).parquet(f"{path}/rows")

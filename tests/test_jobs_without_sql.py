@@ -91,10 +91,26 @@ def test_refresh_adds_the_fetched_files_to_the_kpis(spark, small_dir):
     assert Counter(spark_rows(got)) == Counter(spark_rows(want))
 
 
-def test_ppg_chart_has_one_column_per_team_of_the_league(spark, small_dir):
-    wide = jobs.ppg_chart(spark, small_dir)
-    assert wide.columns[0] == "match_date"
-    assert wide.select("match_date").distinct().count() == wide.count()
+def test_ppg_chart_is_the_pivot_of_the_league_series(spark, medium_dir):
+    from fulltime.operators import trends
+    from fulltime.operators.team_rows import in_range
+
+    start, end = jobs.SEASON_START, jobs.SEASON_END
+    staged = in_range(staging.stage_matches(read_table(spark, medium_dir, "raw_matches")), start, end)
+    featured = [r for r in staged.collect() if jobs.FEATURED_TEAM in (r.home_team, r.away_team)]
+    per_league = Counter((r.division, r.season) for r in featured)
+    division, season = sorted(per_league.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+    league_rows = staged.where((F.col("division") == division) & (F.col("season") == season))
+    last = {}
+    for r in trends.running_ppg(team_matches(league_rows)).collect():
+        key = (r.match_date, r.team)
+        if key not in last or r.cum_matches > last[key][0]:
+            last[key] = (r.cum_matches, r.points_per_game)
+    wide = jobs.ppg_chart(spark, medium_dir)
+    teams = {t for _, t in last}
+    assert set(wide.columns) == {"match_date"} | teams
+    got = {(row.match_date, t): row[t] for row in wide.collect() for t in teams if row[t] is not None}
+    assert got == {k: v[1] for k, v in last.items()}
 
 
 def test_mart_csv_exports_hold_the_mart_rows(spark, small_dir):
