@@ -13,17 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulltime.operators import feeds, league, quality, report, staging, trends, weather
+from fulltime.operators import feeds, history, league, quality, report, staging, trends, weather
+from fulltime.operators.team_rows import in_range, staged_for_team
+from fulltime.operators.team_rows import team_matches as split_sides
 from fulltime.plans import export, ingest, merge, refresh, semistructured
 from fulltime.plans.ingest import RawTable
 from fulltime.plans.staging_runs import StagedTable, stage_new_loads
 from fulltime.plans.tables import VersionedTable, replace_table, write_staged_matches
 from fulltime.session import fresh_dir, work_root
 from fulltime.sources import feed_csv
+from fulltime.sources.tables import read_table, table_path
 from fulltime.streaming import queries as stream_queries
 from fulltime.streaming import runner
-from fulltime.operators.team_rows import in_range, staged_for_team, team_matches as split_sides
-from fulltime.sources.tables import read_table
 
 SEASON_START = "2022-08-05"
 SEASON_END = "2023-05-27"
@@ -311,8 +312,6 @@ def export_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, tables_dir: str, ingested_at: dt.datetime = INGESTED_AT) -> DataFrame:
     """Ingest, restage, rebuild KPIs and export marts; returns the KPI table."""
-    from fulltime.sources.tables import table_path
-
     sources, lines = _feed(spark, tables_dir)
     work = fresh_dir(spark, "refresh")
     raw = RawTable(spark, f"{work}/raw", seed_paths=(table_path(tables_dir, "raw_matches"),))
@@ -431,9 +430,7 @@ def stream_ppg_timeseries(spark: SparkSession, tables_dir: str, start: str = SEA
 def standings_history(spark: SparkSession, tables_dir: str, start: str = SEASON_START,
                       end: str = SEASON_END) -> DataFrame:
     """Each team's position, points and matches after every day it played within a range."""
-    from fulltime.operators.history import standings_history as history
-
-    return history(_rows_in_range(spark, tables_dir, start, end), start, end)
+    return history.standings_history(_rows_in_range(spark, tables_dir, start, end), start, end)
 
 
 def stage_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
