@@ -66,13 +66,15 @@ def safe_ratio(numerator, denominator) -> Column:
 def half_up_ratio(numerator, denominator, scale: int = 3) -> Column:
     """numerator / denominator rounded half up to ``scale`` places, exactly, as a double.
 
-    Uses integer arithmetic, so no binary rounding of the quotient can tip a tie. Both inputs
-    are non-negative counts here.
+    Integer arithmetic on longs: floor((2 * 10^scale * n + d) / (2 * d)) is the rounded value in
+    units of 10^-scale, with no intermediate rounding however large the counts grow. Both inputs are
+    non-negative counts here.
     """
-    n, d = _col(numerator).cast("decimal(38,0)"), _col(denominator).cast("decimal(38,0)")
+    n, d = _col(numerator).cast("bigint"), _col(denominator).cast("bigint")
     unit = 10 ** scale
-    scaled = F.floor((n * (2 * unit) + d) / (d * 2))
-    return F.when(d > 0, (scaled / F.lit(unit)).cast("double"))
+    scaled = n * F.lit(2 * unit) + d
+    quotient = (scaled - scaled % (d * 2)) / (d * 2)
+    return F.when(d > 0, quotient / F.lit(float(unit)))
 
 
 def month_start(date) -> Column:

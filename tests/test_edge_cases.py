@@ -194,3 +194,14 @@ def test_running_ppg_with_many_copies_of_one_row(spark):
     series = trends.running_ppg(team_matches(many)).where(F.col("team") == "A")
     got = sorted((r.cum_matches, r.cum_points) for r in series.collect())
     assert got == [(i, 3 * i) for i in range(1, copies + 1)] + [(copies + 1, 3 * copies + 1)]
+
+
+def test_half_up_ratio_is_exact_for_large_counts(spark):
+    from fulltime.functions.columns import half_up_ratio
+
+    rows = [(3 * 10**9 - 1, 2 * 10**9), (1, 3), (2, 3), (5, 8), (10**12 + 500, 10**12), (0, 7)]
+    got = [r[0] for r in spark.createDataFrame(rows, "p BIGINT, n BIGINT").select(half_up_ratio("p", "n")).collect()]
+    from decimal import ROUND_HALF_UP, Decimal
+
+    want = [float((Decimal(p) / Decimal(n)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)) for p, n in rows]
+    assert got == want
