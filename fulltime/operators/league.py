@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fulltime.functions.columns import half_up_ratio, safe_ratio
-from fulltime.operators.ranking import assign_positions
+from fulltime.operators.ranking import assign_group_positions, assign_positions
 
 STANDINGS_COLUMNS = (
     "position", "team", "matches", "points", "goals_for", "goals_against", "goal_diff",
@@ -64,12 +64,16 @@ def standings(rows: DataFrame) -> DataFrame:
 def standings_by_group(rows: DataFrame, *group_cols: str) -> DataFrame:
     """One league table per group (such as division and season), positions within each.
 
-    The window is partitioned by the group: its rows are team totals, one per team in the group.
+    Positions come from one distributed numbering over (group, official order), so a group with a
+    very large number of teams is not ranked by a single task.
     """
-    totals = team_totals(rows, *group_cols)
-    w = Window.partitionBy(*group_cols).orderBy(*official_order())
-    return totals.select(*group_cols, F.row_number().over(w).cast("int").alias("position"),
-                         *STANDINGS_COLUMNS[1:])
+    return rank_groups(team_totals(rows, *group_cols), *group_cols)
+
+
+def rank_groups(totals: DataFrame, *group_cols: str) -> DataFrame:
+    """Official positions within each group of a table of team totals."""
+    ranked = assign_group_positions(totals, group_cols, official_order())
+    return ranked.select(*group_cols, "position", *STANDINGS_COLUMNS[1:])
 
 
 def rerank(table: DataFrame, sort_by: str = "position", descending: bool = False) -> DataFrame:

@@ -59,3 +59,24 @@ def assign_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
         .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
         .drop("_row_id", "_part", "_local", "_offset")
     )
+
+
+def assign_group_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+                           name: str = "position") -> DataFrame:
+    """Positions 1..n restarting in every group (NULL is a group of its own).
+
+    Rows are numbered once over (group, order) with :func:`assign_positions`, and each group's
+    first number is subtracted. A group holding a large share of all rows is therefore still
+    ranked by many tasks, where a window partitioned by the group would sort it in one.
+    """
+    groups = list(group_cols)
+    numbered = assign_positions(df, [F.asc_nulls_first(g) for g in groups] + list(order), name="_global")
+    firsts = numbered.groupBy(*groups).agg(F.min("_global").alias("_first"))
+    firsts = firsts.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_first")
+    cond = None
+    for g in groups:
+        term = numbered[g].eqNullSafe(firsts[f"_g_{g}"])
+        cond = term if cond is None else cond & term
+    joined = numbered.join(firsts, cond)
+    return joined.withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("int")).drop(
+        "_global", "_first", *[f"_g_{g}" for g in groups])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fulltime.functions.columns import half_up_ratio, month_start, safe_ratio
 from fulltime.operators.feeds import failed_fetches
-from fulltime.operators.league import official_order
+from fulltime.operators.league import rank_groups
 from fulltime.operators.quality import payload_digest
 from fulltime.operators.staging import stage_matches, typed_match_fields
 from fulltime.operators.team_rows import in_range, team_matches
@@ -16,7 +16,6 @@ from fulltime.operators.trends import count_copies, running_ppg_from_counts
 from fulltime.sources.feed_csv import packed_payload, split_csv_line, strip_bom
 from fulltime.streaming.runner import snapshot_sink, start
 
-from pyspark.sql import Window
 
 
 def _totals():
@@ -57,13 +56,9 @@ def standings_stream(raw: DataFrame, table_root: str, checkpoint: str, once: boo
     totals = team_matches(stage_matches(raw)).groupBy("division", "season", "team").agg(*_totals())
 
     def finish(df: DataFrame) -> DataFrame:
-        ranked = df.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against")).withColumn(
+        totals = df.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against")).withColumn(
             "points_per_game", safe_ratio("points", "matches"))
-        w = Window.partitionBy("division", "season").orderBy(*official_order())
-        return ranked.select(
-            "division", "season", F.row_number().over(w).cast("int").alias("position"), "team", "matches",
-            "points", "goals_for", "goals_against", "goal_diff", "points_per_game",
-        )
+        return rank_groups(totals, "division", "season")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(snapshot_sink(table_root, finish))
     return start(writer, checkpoint, once)
