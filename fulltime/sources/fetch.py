@@ -23,15 +23,21 @@ FETCH_SCHEMA = "url STRING, http_status INT, fetched_at TIMESTAMP_NTZ, line_no I
 TIMEOUT_SECONDS = 30
 
 
+# Status recorded when no HTTP response arrived at all (connection refused, timeout, bad host).
+NO_RESPONSE = 0
+
+
 def http_fetch(url: str) -> tuple[int, bytes]:
-    """(status, body) of one GET; file: addresses answer 200 or 404."""
+    """(status, body) of one GET; a missing ``file:`` path answers 404."""
     try:
         with urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS) as response:
             return getattr(response, "status", None) or 200, response.read()
     except urllib.error.HTTPError as err:
         return err.code, err.read() or b""
-    except urllib.error.URLError:
-        return 404, b""
+    except urllib.error.URLError as err:
+        return (404 if isinstance(err.reason, FileNotFoundError) else NO_RESPONSE), b""
+    except (TimeoutError, OSError):
+        return NO_RESPONSE, b""
 
 
 class _UrlPartition(InputPartition):
