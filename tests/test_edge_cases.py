@@ -205,3 +205,23 @@ def test_half_up_ratio_is_exact_for_large_counts(spark):
 
     want = [float((Decimal(p) / Decimal(n)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)) for p, n in rows]
     assert got == want
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from fulltime.plans.ingest import feed_raw_rows
+    from fulltime.sources.fetch import read_feed_files
+    from tests.builders import write_csv_files
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        sources, lines = read_feed_files(spark, write_csv_files({"mini.csv": MINI_LEAGUE_CSV}))
+        when = dt.datetime(2024, 1, 1, 12, 30, 0, 5)
+        rows = feed_raw_rows(sources, lines, when)
+        assert {r.ingested_at for r in rows.collect()} == {when}
+        staged = staging.stage_matches(rows)
+        back = csv_roundtrip(spark, staged, tempfile.mkdtemp(prefix="fulltime-csv-") + "/out").collect()
+        assert {r.ingested_at for r in back} == {"2024-01-01 12:30:00.000005"}
+        assert {r.match_date for r in back} >= {"2022-08-05", "2023-05-27"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
