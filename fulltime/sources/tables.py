@@ -38,8 +38,8 @@ def spread_if_under_split(df: DataFrame) -> DataFrame:
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    # Hash of the whole row: deterministic on retry without the sort a round-robin spread needs.
-    return df.repartition(slots, F.xxhash64(*df.columns))
+    # Round robin references no column, so column pruning still reaches the scan.
+    return df.repartition(slots)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
