@@ -423,8 +423,8 @@ def stream_ppg_timeseries(spark: SparkSession, tables_dir: str, start: str = SEA
     """Running points per game kept current from the raw stream, late rows included."""
     out = fresh_dir(spark, "stream_ppg_timeseries")
     raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
-    runner.run_until_done(stream_queries.ppg_stream(raw, start, end, f"{out}/series", f"{out}/checkpoint"))
-    return runner.latest_snapshot(spark, f"{out}/series", export.MART_SCHEMAS["team_ppg_timeseries"])
+    runner.run_until_done(stream_queries.ppg_stream(raw, start, end, f"{out}/table", f"{out}/checkpoint"))
+    return stream_queries.read_ppg_stream(spark, f"{out}/table")
 
 
 def standings_history(spark: SparkSession, tables_dir: str, start: str = SEASON_START,

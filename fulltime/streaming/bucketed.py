@@ -1,0 +1,81 @@
+"""A table split into hash buckets where each micro-batch rewrites only the buckets it touches.
+
+Every commit is a new version folder holding the rewritten buckets and a manifest naming, for every
+bucket, the version folder that holds its current data; the manifest is written last, after the
+data, and the commit marker after it. Readers open the newest committed manifest only, so reading
+never depends on how many versions exist, and nothing written earlier is removed.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fulltime.plans import folders
+
+MANIFEST = "manifest.json"
+
+
+def bucket_of(column: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _fs_text(self, path: str, text: str | None = None) -> str | None:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if text is None:
+            stream = fs.open(hpath)
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            reader.close()
+            return "\n".join(lines)
+        out = fs.create(hpath, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        return None
+
+    def manifest(self) -> tuple[int, dict[str, str]]:
+        """(version number, {bucket: folder}) of the newest committed version."""
+        versions = folders.committed_versions(self.spark, self.root)
+        if not versions:
+            return -1, {}
+        number, path = versions[-1]
+        return number, json.loads(self._fs_text(f"{path}/{MANIFEST}"))
+
+    def read(self, part: str, schema: str, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows of ``part``, of all buckets or of the listed ones (data columns only;
+        the bucket is a function of the row and can be recomputed)."""
+        _, current = self.manifest()
+        if buckets is None:
+            wanted = list(current.items())
+        else:
+            wanted = [(str(b), current[str(b)]) for b in buckets if str(b) in current]
+        paths = [f"{folder}/{part}/bucket={b}" for b, folder in wanted]
+        paths = [p for p in paths if folders.exists(self.spark, p)]
+        return folders.read_parquet_or_empty(self.spark, paths, schema)
+
+    def commit(self, number: int, parts: dict[str, DataFrame], touched: list[int]) -> str:
+        """Write ``parts`` (each with a ``bucket`` column) for the touched buckets as version ``number``;
+        the manifest then points those buckets at the new version and keeps the others."""
+        _, current = self.manifest()
+        path = f"{self.root}/{folders.version_folder_name(number)}"
+        for name, df in parts.items():
+            # One writer per bucket, so each bucket folder gets a file rather than one per task.
+            df.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{path}/{name}")
+        updated = dict(current)
+        for b in touched:
+            updated[str(b)] = path
+        self._fs_text(f"{path}/{MANIFEST}", json.dumps(updated, sort_keys=True))
+        folders.mark_committed(self.spark, path)
+        return path

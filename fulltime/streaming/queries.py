@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +13,9 @@ from fulltime.operators.league import rank_groups
 from fulltime.operators.quality import payload_digest
 from fulltime.operators.staging import stage_matches, typed_match_fields
 from fulltime.operators.team_rows import in_range, team_matches
-from fulltime.operators.trends import count_copies, running_ppg_from_counts
+from fulltime.operators.trends import SERIES_KEY, count_copies, running_ppg_from_counts
 from fulltime.sources.feed_csv import packed_payload, split_csv_line, strip_bom
+from fulltime.streaming.bucketed import BucketedTable, bucket_of
 from fulltime.streaming.runner import snapshot_sink, start
 
 
@@ -174,15 +176,58 @@ def ingest_feed_stream(lines: DataFrame, sources: DataFrame, raw_path: str, chec
     return start(writer, checkpoint, once)
 
 
-def ppg_stream(raw: DataFrame, start_date, end_date, series_root: str, checkpoint: str,
-               once: bool = True) -> StreamingQuery:
-    """Running points per game kept current, late matches included.
+COUNT_SCHEMA = ("team STRING, match_date DATE, opponent STRING, is_home BOOLEAN, goals_for BIGINT, "
+                "goals_against BIGINT, points INT, copies BIGINT")
+SERIES_SCHEMA = ("match_date DATE, team STRING, opponent STRING, is_home BOOLEAN, cum_matches BIGINT, "
+                 "cum_points BIGINT, points_per_game DOUBLE")
+
 
-    The state store keeps one count per distinct team row of the range (complete mode); each batch
-    rebuilds the series from those counts with the same skew-safe steps as the batch job and writes
-    it as a new snapshot, so a late row re-numbers its team's later rows.
+def ppg_stream(raw: DataFrame, start_date, end_date, table_root: str, checkpoint: str, buckets: int = 64,
+               once: bool = True) -> StreamingQuery:
+    """Running points per game kept current, late matches included, with work per batch bounded by
+    the teams the batch touches.
+
+    The state store keeps one copy count per distinct team row of the range and, in update mode,
+    hands each batch only the counts that changed (as new totals). The batch merges them into the
+    stored counts of the touched team buckets, rebuilds those buckets' series with the same
+    skew-safe steps as the batch job, and commits both (see :mod:`fulltime.streaming.bucketed`).
+    A late row thus re-numbers its team's later rows, and other teams are not rewritten. Totals
+    are absolute, so re-running a batch gives the same table. ``buckets`` trades the size of each
+    rewrite against the number of files; grow it with the number of teams.
     """
     counts = count_copies(team_matches(in_range(stage_matches(raw), start_date, end_date)))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(
-        snapshot_sink(series_root, running_ppg_from_counts))
+    key = list(SERIES_KEY)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        table = BucketedTable(spark, table_root)
+        changed = changed.withColumn("bucket", bucket_of("team", buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+        merged = None
+        try:
+            touched = sorted(r["bucket"] for r in changed.select("bucket").distinct().collect())
+            if not touched:
+                return
+            old = table.read("counts", COUNT_SCHEMA, touched)
+            same_key = None
+            for c in key:
+                term = old[c].eqNullSafe(changed[c])
+                same_key = term if same_key is None else same_key & term
+            kept = old.join(changed, same_key, "left_anti")
+            merged = kept.unionByName(changed.drop("bucket")).persist(StorageLevel.MEMORY_AND_DISK)
+            series = running_ppg_from_counts(merged)
+            table.commit(batch_id, {
+                "counts": merged.withColumn("bucket", bucket_of("team", buckets)),
+                "series": series.withColumn("bucket", bucket_of("team", buckets)),
+            }, touched)
+        finally:
+            changed.unpersist()
+            if merged is not None:
+                merged.unpersist()
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return start(writer, checkpoint, once)
+
+
+def read_ppg_stream(spark, table_root: str) -> DataFrame:
+    """The current series maintained by :func:`ppg_stream`."""
+    return BucketedTable(spark, table_root).read("series", SERIES_SCHEMA)
