@@ -19,39 +19,23 @@ MANIFEST = "manifest.json"
 
 
 def bucket_of(column: str, buckets: int):
+    """Bucket number of a row: a hash of ``column`` modulo ``buckets``."""
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
 class BucketedTable:
+    """Parts (such as counts and series) stored per bucket under committed version folders."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _fs_text(self, path: str, text: str | None = None) -> str | None:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if text is None:
-            stream = fs.open(hpath)
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            reader.close()
-            return "\n".join(lines)
-        out = fs.create(hpath, True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        return None
-
     def manifest(self) -> tuple[int, dict[str, str]]:
         """(version number, {bucket: folder}) of the newest committed version."""
         versions = folders.committed_versions(self.spark, self.root)
         if not versions:
             return -1, {}
         number, path = versions[-1]
-        return number, json.loads(self._fs_text(f"{path}/{MANIFEST}"))
+        return number, json.loads(folders.read_text(self.spark, f"{path}/{MANIFEST}"))
 
     def read(self, part: str, schema: str, buckets: list[int] | None = None) -> DataFrame:
         """The current rows of ``part``, of all buckets or of the listed ones (data columns only;
@@ -76,6 +60,6 @@ class BucketedTable:
         updated = dict(current)
         for b in touched:
             updated[str(b)] = path
-        self._fs_text(f"{path}/{MANIFEST}", json.dumps(updated, sort_keys=True))
+        folders.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(updated, sort_keys=True))
         folders.mark_committed(self.spark, path)
         return path
