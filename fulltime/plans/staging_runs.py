@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fulltime.operators.staging import STAGED_SCHEMA, stage_matches
 from fulltime.plans import folders
+from fulltime.plans.ingest import RAW_SCHEMA, RawTable
 
 LOAD_SCHEMA = "source STRING, ingested_at TIMESTAMP_NTZ"
 
@@ -40,3 +41,27 @@ def stage_new_loads(raw: DataFrame, table: StagedTable, day_first: bool = False)
     new_raw.select("source", "ingested_at").distinct().write.mode("errorifexists").parquet(f"{batch}/loads")
     folders.mark_committed(table.spark, batch)
     return table.spark.read.schema(STAGED_SCHEMA).parquet(f"{batch}/rows")
+
+
+BATCH_LEDGER_SCHEMA = "raw_batch STRING"
+
+
+def stage_new_raw_batches(raw: RawTable, table: StagedTable, day_first: bool = False) -> DataFrame:
+    """Stage the committed raw batch folders no earlier run staged; append them as one batch.
+
+    Keyed on the raw table's own append unit rather than on loads, so a load that arrives in
+    several parts (its later rows in later batches) is staged part by part, each row once.
+    Returns the rows appended by this run.
+    """
+    spark = table.spark
+    done_paths = [f"{b}/raw_batches" for b in table.batch_paths() if folders.exists(spark, f"{b}/raw_batches")]
+    done = {r["raw_batch"] for r in
+            folders.read_parquet_or_empty(spark, done_paths, BATCH_LEDGER_SCHEMA).collect()}
+    todo = [b for b in raw.batch_paths() if b.rsplit("/", 1)[1] not in done]
+    new_raw = folders.read_parquet_or_empty(spark, [f"{b}/rows" for b in todo], RAW_SCHEMA)
+    batch = f"{table.root}/{folders.new_batch_name()}"
+    stage_matches(new_raw, day_first).write.mode("errorifexists").parquet(f"{batch}/rows")
+    spark.createDataFrame([(b.rsplit("/", 1)[1],) for b in todo], BATCH_LEDGER_SCHEMA) \
+        .write.mode("errorifexists").parquet(f"{batch}/raw_batches")
+    folders.mark_committed(spark, batch)
+    return spark.read.schema(STAGED_SCHEMA).parquet(f"{batch}/rows")

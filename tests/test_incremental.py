@@ -84,3 +84,18 @@ def test_match_store_is_idempotent_and_newest_wins(spark, small_dir):
     assert Counter(spark_rows(newest_per_match(after.unionByName(staged)))) == want
     keys = after.groupBy("division", "match_date", "home_team", "away_team").count()
     assert keys.where(F.col("count") > 1).count() == 0
+
+
+def test_staging_by_raw_batches_handles_loads_arriving_in_parts(spark, small_dir):
+    from fulltime.plans.staging_runs import stage_new_raw_batches
+
+    raw_rows = read_table(spark, small_dir, "raw_matches")
+    first, second = raw_rows.randomSplit([0.5, 0.5], seed=11)
+    raw = RawTable(spark, _tmp("raw") + "/raw")
+    table = StagedTable(spark, _tmp("stg") + "/stg")
+    raw.append(first)
+    stage_new_raw_batches(raw, table)
+    raw.append(second)
+    stage_new_raw_batches(raw, table)
+    stage_new_raw_batches(raw, table)
+    assert Counter(spark_rows(table.read())) == Counter(spark_rows(staging.stage_matches(raw.read())))
