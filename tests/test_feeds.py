@@ -106,7 +106,7 @@ def test_fetch_overlap_against_sql_over_the_packed_records(spark, medium_dir):
     sources, lines = read_table(spark, medium_dir, "feed_sources"), read_table(spark, medium_dir, "feed_lines")
     packed = feed_csv.pack_payload(sources, lines)
     folder = tempfile.mkdtemp(prefix="fulltime-packed-")
-    packed.write.mode("overwrite").parquet(folder + "/packed")
+    packed.write.mode("errorifexists").parquet(folder + "/packed")
     got = Counter(spark_rows(jobs.fetch_overlap_check(spark, medium_dir)))
     packed_view = f"read_parquet('{folder}/packed/*.parquet')"
     recs = (f"(SELECT file_id, CAST(NULL AS VARCHAR) AS source, CAST(NULL AS TIMESTAMP) AS ingested_at, "

@@ -33,7 +33,7 @@ def _half_of_loads(raw):
 
 def _leave_a_stopped_batch(spark, root, rows):
     """Write a batch folder the way a run does but stop before its commit marker."""
-    rows.write.mode("overwrite").parquet(f"{root}/{folders.new_batch_name()}/rows")
+    rows.write.mode("errorifexists").parquet(f"{root}/{folders.new_batch_name()}/rows")
 
 
 def test_incremental_ingest_loads_each_fetch_once(spark, medium_dir):
