@@ -95,8 +95,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(out.items())
 
 
-def read_parquet_or_empty(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    """Union of Parquet folders with a fixed schema; an empty frame when there are none."""
+def read_parquet_or_empty(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """Union of Parquet folders with a fixed schema (DDL text or StructType); an empty frame when
+    there are none."""
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+SEMISTRUCTURED_SCHEMA = "source STRING, ingested_at TIMESTAMP_NTZ, payload VARIANT"
+QUARANTINE_SCHEMA = "source STRING, ingested_at TIMESTAMP_NTZ, payload STRING"
+
+
 def semistructured_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with payload as VARIANT, invalid rows with the original text)."""
     parsed = raw.select("source", "ingested_at", "payload", F.try_parse_json("payload").alias("v"))
@@ -24,8 +28,8 @@ def write_semistructured(raw: DataFrame, table_path: str, quarantine_path: str)
     valid.write.mode("errorifexists").parquet(table_path)
     invalid.write.mode("errorifexists").parquet(quarantine_path)
     spark = raw.sparkSession
-    stored = spark.read.parquet(table_path).select(
+    stored = spark.read.schema(SEMISTRUCTURED_SCHEMA).parquet(table_path).select(
         "source", "ingested_at", F.to_json("payload").alias("payload_json"), F.lit(True).alias("valid"))
-    held = spark.read.parquet(quarantine_path).select(
+    held = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
         "source", "ingested_at", F.lit(None).cast("string").alias("payload_json"), F.lit(False).alias("valid"))
     return stored.unionByName(held)

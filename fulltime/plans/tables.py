@@ -32,7 +32,8 @@ def replace_table(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
     """
     table = VersionedTable(df.sparkSession, root)
     table.commit({"rows": df}, partition_by={"rows": partition_by} if partition_by else None)
-    return table.read_part("rows")
+    # Read back with the schema written, so no session setting can retype a column on the way.
+    return table.read_part("rows", df.schema)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -54,9 +55,9 @@ def read_staged_matches(spark: SparkSession, root: str, start=None, end=None) ->
     whole partitions before any file is opened, the date predicate then applies to the rows."""
     from pyspark.sql import functions as F
 
-    from fulltime.operators.staging import STAGED_COLUMNS
+    from fulltime.operators.staging import STAGED_COLUMNS, STAGED_SCHEMA
 
-    df = VersionedTable(spark, root).read_part("rows")
+    df = VersionedTable(spark, root).read_part("rows", STAGED_SCHEMA + ", match_year INT")
     if start is not None and end is not None:
         lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
         df = df.where(F.col("match_year").between(F.year(lo), F.year(hi)) & F.col("match_date").between(lo, hi))
@@ -102,7 +103,7 @@ class VersionedTable:
         versions = self.versions()
         return versions[-1][1] if versions else None
 
-    def read_part(self, part: str, schema: str | None = None) -> DataFrame:
+    def read_part(self, part: str, schema=None) -> DataFrame:
         path = self.current_path()
         if schema is None:
             if path is None:
