@@ -1,7 +1,8 @@
 """Named jobs over a folder of stored tables.
 
 Each function takes ``(spark, tables_dir)`` and returns the job's result as a DataFrame; keyword
-arguments carry the job's parameters with the defaults the dashboard uses. Jobs that write tables
+arguments carry the job's parameters, by default the 2022/23 season (2022-08-05 to 2023-05-27), the
+featured team and a relegation zone from position 16. Jobs that write tables
 write them under the session's shared work folder (``spark.checkpoint.dir``) and return what they
 stored.
 """
