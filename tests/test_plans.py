@@ -48,3 +48,8 @@ def test_running_ppg_counts_copies_once_and_reuses_that_shuffle(spark, small_dir
     # Copies are counted once; the per-day offsets branch reads the same shuffle output.
     assert "ReusedExchange" in plan
     assert "partial_count(1)" in plan
+
+
+def test_league_positions_do_not_use_a_global_row_number(spark, small_dir):
+    plan = _plan(jobs.standings(spark, small_dir))
+    assert "row_number" not in plan
