@@ -448,3 +448,8 @@ def match_weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_daily_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team and match day: the day's results and the form over the last five match days."""
     return trends.team_daily_form(split_sides(_staged(spark, tables_dir)))
+
+
+def team_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and season: longest runs of wins, unbeaten matches and clean sheets."""
+    return trends.team_streaks(split_sides(_staged(spark, tables_dir)))

@@ -35,3 +35,28 @@ FROM (SELECT team, match_date, count(*) AS matches,
              CAST(sum(goals_against) AS BIGINT) AS goals_against
       FROM ({TEAM_MATCHES_SQL}) GROUP BY team, match_date)
 WINDOW w AS (PARTITION BY team ORDER BY match_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+_RUN_ORDER = "match_date, opponent NULLS LAST, is_home NULLS LAST, goals_for NULLS LAST, goals_against NULLS LAST"
+
+
+def _longest_run_sql(condition: str, name: str) -> str:
+    # Islands by the running count of rows that break the run: copies of one row share it.
+    return f"""SELECT team, season, CAST(coalesce(max(n), 0) AS BIGINT) AS longest_{name}_run
+FROM (SELECT team, season, grp, count(*) FILTER (WHERE f) AS n
+      FROM (SELECT team, season, f,
+                   sum(CASE WHEN f THEN 0 ELSE 1 END) OVER (PARTITION BY team, season ORDER BY {_RUN_ORDER}
+                                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+            FROM (SELECT *, coalesce({condition}, false) AS f FROM ({TEAM_MATCHES_SQL})))
+      GROUP BY team, season, grp)
+GROUP BY team, season"""
+
+
+TEAM_STREAKS_SQL = f"""SELECT m.team, m.season, m.matches, w.longest_win_run, u.longest_unbeaten_run,
+       c.longest_clean_sheet_run
+FROM (SELECT team, season, count(*) AS matches FROM ({TEAM_MATCHES_SQL}) GROUP BY team, season) m
+JOIN ({_longest_run_sql('goals_for > goals_against', 'win')}) w
+  ON w.team = m.team AND w.season IS NOT DISTINCT FROM m.season
+JOIN ({_longest_run_sql('goals_for >= goals_against', 'unbeaten')}) u
+  ON u.team = m.team AND u.season IS NOT DISTINCT FROM m.season
+JOIN ({_longest_run_sql('goals_against = 0', 'clean_sheet')}) c
+  ON c.team = m.team AND c.season IS NOT DISTINCT FROM m.season"""

@@ -35,6 +35,7 @@ CASES = {
     "stage_weather": (jobs.stage_weather, weather_sql.STAGED_WEATHER_SQL),
     "match_weather_impact": (jobs.match_weather_impact, weather_sql.MATCH_WEATHER_IMPACT_SQL),
     "team_daily_form": (jobs.team_daily_form, trends_sql.TEAM_DAILY_FORM_SQL),
+    "team_streaks": (jobs.team_streaks, trends_sql.TEAM_STREAKS_SQL),
     "standings_report": (jobs.standings_report, league_sql.SEASON_STANDINGS_REPORT_SQL),
     "fetch_status_by_url": (jobs.fetch_status_by_url, feeds_sql.FETCH_STATUS_BY_URL_SQL),
     "failed_fetches": (jobs.failed_fetches, feeds_sql.FAILED_FETCHES_SQL),
