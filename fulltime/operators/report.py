@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fulltime.functions.columns import escape_html, ppg_text
 from fulltime.operators.league import zones

@@ -14,7 +14,6 @@ import pytest
 
 from fulltime import jobs
 from fulltime.functions.columns import MISSING_TOKENS
-from fulltime.operators.feeds import fetch_overlap
 from fulltime.plans.ingest import RawTable, ingest_feed_files
 from fulltime.sources import feed_csv
 from fulltime.sources.fetch import as_feed_tables, fetch_feeds
