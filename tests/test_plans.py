@@ -32,7 +32,8 @@ def test_scan_reads_only_the_needed_columns(spark, small_dir):
 @pytest.mark.parametrize("name", [
     "standings_by_division_season", "head_to_head", "season_summary", "biggest_wins", "team_name_variants",
     "teams_without_logo", "fetch_overlap_check", "raw_load_summary", "duplicate_loads", "ppg_timeseries",
-    "monthly_goals_all", "match_weather_impact", "team_daily_form", "standings_report",
+    "monthly_goals_all", "match_weather_impact", "team_daily_form", "standings_report", "team_streaks",
+    "standings_history",
 ])
 def test_no_cartesian_or_nested_loop_joins(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
