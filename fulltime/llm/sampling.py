@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulltime.llm.common import over_batches, stored_table
+from fulltime.llm.common import stored_table
 
 SHARPNESS = 1.0
 WORD = re.compile(r" ?[^ \n]+|[ \n]")
@@ -125,7 +126,7 @@ class PieceSampler:
             row = np.repeat(np.arange(len(rows)), first_use[rows + 1] - first_use[rows])
             end, step = np.full(len(use), length), 0
             while len(use):
-                draw = (mixed(seed[use] + np.uint64(step + 1) * BASE) >> np.uint64(11)) * 2.0**-53
+                draw = (mixed(seed[use] + np.full(1, step + 1, np.uint64) * BASE) >> np.uint64(11)) * 2.0**-53
                 size = (share[row, end - 1] <= draw[:, None]).sum(1)
                 found.append((use, end.copy(), ids[row, end - 1, size]))
                 end = end - size - 1
@@ -159,23 +160,23 @@ def sample_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", seed: i
     """
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    kept: dict[int, PieceSampler] = {}
-
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sampler = kept.setdefault(0, None) or PieceSampler(model.value, sharpness)
-        kept[0] = sampler
-        keys = [xxhash.xxh64_intdigest(str(k), seed) for k in batch.column(0).to_pylist()]
-        texts, ids = batch.column(1).to_pylist(), []
-        for first in range(0, len(texts), 500):
-            ids += sampler.sample(texts[first:first + 500], np.array(keys[first:first + 500], np.uint64))
-        offsets = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets).astype(np.int64)), lists,
-                                           pa.array([sampler.decode(i) for i in ids])], [key, "n_pieces", "piece_ids", "decoded"])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = PieceSampler(model.value, sharpness)
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                keys = np.array([xxhash.xxh64_intdigest(str(k), seed) for k in part.column(0).to_pylist()], np.uint64)
+                ids = sampler.sample(part.column(1).to_pylist(), keys)
+                count = np.array([len(i) for i in ids], np.int64)
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(count)).astype(np.int32), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(count), lists, pa.array([sampler.decode(i) for i in ids])],
+                    [key, "n_pieces", "piece_ids", "decoded"])
 
     rows = docs.select(key, F.col("text").cast("string").alias("text"))
     kind = docs.schema[key].dataType.simpleString()
-    return rows.mapInArrow(over_batches(encode), f"`{key}` {kind}, n_pieces bigint, piece_ids array<int>, decoded string")
+    return rows.mapInArrow(encode, f"`{key}` {kind}, n_pieces bigint, piece_ids array<int>, decoded string")
 
 
 def sampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
