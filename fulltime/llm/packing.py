@@ -13,11 +13,13 @@ without seeing its rows. Texts are tokenised once; the ids are stored in the wor
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +35,14 @@ MIN_PIECE = 512
 END_ID = 2
 QUEUES = 1000  # the largest sources have queues of their own; all others share one
 BROADCAST_ROWS = 1_000_000
-SEPARATOR = "\x01"
 
 
 class WordTokenizer:
     """Token ids of texts, remembering words, for tokenizers that drop white space.
 
     Such a tokenizer gives a text's ids as those of its words one after another; others get whole texts.
+    Where it also lower-cases and marks word ends, plain words skip its slow splitting rules: they are
+    coded many at a time, once for all spellings, and cut apart at the marks.
     """
 
     def __init__(self, definition: str, remembered: int = 400_000):
@@ -50,42 +53,62 @@ class WordTokenizer:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = remembered
         self.known: dict[bytes, bytes] = {}
-        self.mark = self.ids(SEPARATOR)
-        self.by_word = len(self.mark) == 1 and self.ids(f"Ab,  {SEPARATOR} 7c\n") == [
-            *self.ids("Ab,"), *self.mark, *self.ids("7c")]
+        self.by_word = self.ids("Ab,  7c\n(é") == [*self.ids("Ab,"), *self.ids("7c"), *self.ids("(é")]
+        rules = json.loads(definition)
+        mark = rules["model"].get("end_of_word_suffix")
+        self.plain = None
+        if mark and self.by_word and self.ids("Ab.,") == [*self.ids("ab"), *self.ids(".,")]:
+            spread = [{"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+            self.plain = Tokenizer.from_str(json.dumps(rules | {
+                "normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": spread}}))
+            self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.last[[i for token, i in self.plain.get_vocab().items() if token.endswith(mark)]] = True
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of words, many at a time with a separator between them."""
-        found = {w: np.array(self.ids(w.decode()), self.dtype).tobytes() for w in words if SEPARATOR.encode() in w}
-        plain = [w for w in words if w not in found]
-        groups = [plain[i:i + 2000] for i in range(0, len(plain), 2000)]
-        texts = [f" {SEPARATOR} ".join(w.decode() for w in group) for group in groups]
-        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            ids = np.array(coded.ids, self.dtype)
-            cuts = np.flatnonzero(ids == self.mark[0])
-            raw, size = ids.tobytes(), self.dtype.itemsize
-            starts, ends = np.append(0, cuts + 1) * size, np.append(cuts, len(ids)) * size
-            found.update(zip(group, [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], strict=True))
+    def packed(self, text: str) -> bytes:
+        return np.array(self.ids(text), self.dtype).tobytes()
+
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Packed ids of words."""
+        found, stems = {}, {}
+        for word in words:
+            text = word.decode()
+            stem = text.rstrip(punctuation)  # a run of these is one unit
+            lower = stem.lower()
+            if self.plain and lower.isalpha() and (lower.isascii() or max(stem) < "\u0250"):  # Latin letters only
+                stems[word] = lower, text[len(stem):]
+            else:
+                found[word] = self.packed(text)
+        distinct = list({stem for stem, _ in stems.values()})
+        groups = [" ".join(distinct[i:i + 100]) for i in range(0, len(distinct), 100)]
+        coded: list[bytes] = []
+        for group in self.plain.encode_batch_fast(groups, add_special_tokens=False) if groups else []:
+            ids = np.array(group.ids, self.dtype)
+            raw, ends = ids.tobytes(), ((np.flatnonzero(self.last[ids]) + 1) * self.dtype.itemsize).tolist()
+            coded += [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+        by_stem = dict(zip(distinct, coded, strict=True))
+        tails = {tail: self.packed(tail) if tail else b"" for tail in {tail for _, tail in stems.values()}}
+        found.update((word, by_stem[stem] + tails[tail]) for word, (stem, tail) in stems.items())
         return found
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Packed ids of each text."""
         if not self.by_word:
-            for text in texts:
-                yield np.array(self.ids(text or ""), self.dtype).tobytes()
+            yield from (self.packed(text or "") for text in texts)
             return
-        for first in range(0, len(texts), 500):
-            split = [(t or "").encode().split() for t in texts[first:first + 500]]
-            new = self.learn(list(set().union(*split) - self.known.keys()))
-            if len(self.known) + len(new) <= self.limit:
-                self.known.update(new)
-                new = {}
-            for words in split:
-                yield b"".join([self.known.get(w) or new.get(w, b"") for w in words] if new
-                               else map(self.known.__getitem__, words))
+        for first in range(0, len(texts), 1000):
+            split = [(t or "").encode().split() for t in texts[first:first + 1000]]
+            coded = [list(map(self.known.get, words)) for words in split]
+            gaps = [[i for i, ids in enumerate(row) if ids is None] for row in coded]
+            new = self.learn({words[i] for words, gap in zip(split, gaps, strict=True) for i in gap})
+            for words, row, gap in zip(split, coded, gaps, strict=True):
+                for i in gap:
+                    row[i] = new[words[i]]
+                yield b"".join(row)
+            if len(self.known) < self.limit:  # short words are those that come back
+                self.known.update((word, ids) for word, ids in new.items() if len(word) <= 12)
 
 
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
