@@ -117,9 +117,9 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows))
     hashed = F.pandas_udf(lambda texts: pd.Series([text_features(t).tobytes() for t in texts]), "binary")
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id")
-            .select("doc_id", "quality", hashed("text").alias("features")).toPandas())
-    rows = rows.assign(order=[xxhash.xxh64_intdigest(str(i)) for i in rows["doc_id"]]).sort_values(["order", "quality"])
-    return train([(np.frombuffer(f, np.int32).reshape(FAMILIES, -1), int(q))
+            .select(F.xxhash64("doc_id").alias("order"), "quality", hashed("text").alias("features")).toArrow())
+    rows = rows.sort_by([("order", "ascending"), ("quality", "ascending")])
+    return train([(np.frombuffer(f.as_buffer(), np.int32).reshape(FAMILIES, -1), q.as_py())
                   for f, q in zip(rows["features"], rows["quality"], strict=True)])
 
 

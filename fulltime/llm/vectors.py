@@ -185,7 +185,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, blo
     spark = vectors.sparkSession
 
     # The top of the tree: the finest level of the sample with few enough nodes, else a single root.
-    sample = unit(classes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"])
+    sample = unit(classes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].to_pandas())
     levels = cover_levels(sample) if len(sample) else np.zeros((0, 1), np.int64)
     centres = sample[:1]
     for level in levels.T:
@@ -202,7 +202,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, blo
             yield batch.assign(node=near.argmax(1), apart=np.sqrt(np.maximum(0, 2 - 2 * near.max(1))))
 
     routed = written(classes.mapInPandas(route, "vector array<double>, id bigint, copies bigint, node int, apart double"), "routed")
-    nodes = routed.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("reach")).orderBy("node").toPandas()
+    nodes = routed.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("reach")).orderBy("node").toArrow().to_pandas()
     parts = np.ceil(nodes["n"].to_numpy() / block_rows).astype(int)
     first = np.cumsum(parts) - parts
     node, reach = nodes["node"].to_numpy(np.int64), nodes["reach"].to_numpy(float)
