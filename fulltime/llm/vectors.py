@@ -34,10 +34,13 @@ MARGIN = 1e-5  # for bounds in single precision
 
 def unit(vectors: pd.Series) -> np.ndarray:
     """Rows of length one in double precision; shorter vectors are filled up with zeros."""
-    width = max(map(len, vectors), default=0)
-    out = np.zeros((len(vectors), width))
-    for i, v in enumerate(vectors):
-        out[i, :len(v)] = v
+    sizes = set(map(len, vectors))
+    if len(sizes) == 1:
+        out = np.stack(vectors.to_list()).astype(float)
+    else:
+        out = np.zeros((len(vectors), max(sizes, default=0)))
+        for i, v in enumerate(vectors):
+            out[i, :len(v)] = v
     out /= np.abs(out).max(1, keepdims=True)  # keeps squares of tiny and huge components in range
     return out / np.sqrt(np.einsum("ij,ij->i", out, out))[:, None]
 
@@ -101,21 +104,35 @@ class Tree:
             self.centres.append(centre)
 
 
+def least_cosine(distance: np.ndarray) -> np.ndarray:
+    """Cosine of unit vectors that far apart, less the margin; -2 where any two are nearer."""
+    return np.where(distance >= 2, -2.0, 1 - distance**2 / 2 - MARGIN)
+
+
 def linked_points(a: Tree, b: Tree, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers (in tree order) of all linked points of two trees, in parts of bounded size."""
     distance = np.sqrt(2 - 2 * threshold)
     last = len(a.starts) - 1
 
     def node_pairs(level: int, p: slice, q: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for first in range(p.start, p.stop, 2048):
-            rows = slice(first, min(first + 2048, p.stop))
-            if level == last:
-                near = a.points[rows] @ b.points[q].T >= threshold
-            else:
-                bound = distance + a.reach[level][rows, None] + b.reach[level][None, q]
-                near = 2 - 2 * (a.centres[level][rows] @ b.centres[level][q].T) <= bound**2 + MARGIN
-            i, j = np.nonzero(near)
-            yield i + rows.start, j + q.start
+        left = a.points if level == last else a.centres[level]
+        right = b.points if level == last else b.centres[level]
+        reach_a, reach_b = a.reach[level], b.reach[level]
+        # Columns in the order of their reach, so that one bound per row nearly fits a whole part of them.
+        order = q.start + np.argsort(reach_b[q], kind="stable")
+        for columns in np.split(order, range(2048, len(order), 2048)):
+            others = right[columns].T
+            for first in range(p.start, p.stop, 2048):
+                rows = slice(first, min(first + 2048, p.stop))
+                cosine = left[rows] @ others
+                if level == last:
+                    i, j = np.nonzero(cosine >= threshold)
+                else:
+                    furthest = distance + reach_a[rows] + reach_b[columns[-1]]
+                    i, j = np.nonzero(cosine >= least_cosine(furthest)[:, None].astype(np.float32))
+                    fits = cosine[i, j] >= least_cosine(distance + reach_a[rows][i] + reach_b[columns[j]])
+                    i, j = i[fits], j[fits]
+                yield i + rows.start, columns[j]
 
     def below(level: int, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if level == last:
