@@ -35,10 +35,12 @@ MARGIN = 1e-5  # for bounds in single precision
 def unit(vectors: pd.Series) -> np.ndarray:
     """Rows of length one in double precision; shorter vectors are filled up with zeros."""
     sizes = set(map(len, vectors))
+    if not sizes:
+        return np.zeros((0, 0))
     if len(sizes) == 1:
         out = np.stack(vectors.to_list()).astype(float)
     else:
-        out = np.zeros((len(vectors), max(sizes, default=0)))
+        out = np.zeros((len(vectors), max(sizes)))
         for i, v in enumerate(vectors):
             out[i, :len(v)] = v
     out /= np.abs(out).max(1, keepdims=True)  # keeps squares of tiny and huge components in range
