@@ -45,7 +45,7 @@ class WordTokenizer:
     coded many at a time, once for all spellings, and cut apart at the marks.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         from tokenizers import Tokenizer
 

@@ -33,7 +33,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 class WordViews(dict):
     """Word to (letters hash, shape hash), remembered for up to ``limit`` words."""
 
-    def __init__(self, limit: int = 300_000):
+    def __init__(self, limit: int = 100_000):
         super().__init__()
         self.limit = limit
 
@@ -86,17 +86,14 @@ def train(examples: list[tuple[np.ndarray, int]], epochs: int = EPOCHS, alpha: f
         return FtrlModel()
     size = (1 << TABLE_BITS) + 1  # the last position is the bias
     z, n = np.zeros(size), np.zeros(size)
-    sparse = []
-    for features, label in examples:
-        at, count = np.unique(features, return_counts=True)
-        sparse.append((np.append(at, size - 1), np.append(count / max(1, features.shape[1]), 1.0), label))
-
     def weights(at):
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - np.where(at == size - 1, 0.0, l1), 0)
         return -shrunk / ((beta + np.sqrt(n[at])) / alpha + l2)
 
     for _ in range(epochs):
-        for at, value, label in sparse:
+        for features, label in examples:  # counted anew each time, as the counts take more room than the n-grams
+            at, count = np.unique(features, return_counts=True)
+            at, value = np.append(at, size - 1), np.append(count / max(1, features.shape[1]), 1.0)
             w = weights(at)
             error = 1 / (1 + np.exp(-np.clip(w @ value, -35, 35))) - label
             gradient = error * value
