@@ -10,6 +10,7 @@ exist yet. ``--list`` prints the job names.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -26,6 +27,15 @@ def job_names() -> list[str]:
     )
 
 
+def typed(text: str, default: object) -> object:
+    """A command-line value as the type of the parameter's default."""
+    if isinstance(default, bool):
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"need true or false, not {text!r}")
+        return text.lower() == "true"
+    return int(text) if isinstance(default, int) else text
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fulltime", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -42,6 +52,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.tables_dir or not args.out:
         parser.error("need a job name (see --list), a tables folder and an output path")
     params = dict(p.split("=", 1) for p in args.param)
+    known = inspect.signature(getattr(jobs, args.job)).parameters
+    if unknown := set(params) - set(known):
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+    params = {name: typed(text, known[name].default) for name, text in params.items()}
+    if "ingested_at" in params:
+        params["ingested_at"] = dt.datetime.fromisoformat(params["ingested_at"])
     spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.tables_dir, **params)
     if args.format == "csv":

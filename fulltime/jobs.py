@@ -330,12 +330,12 @@ def ppg_chart(spark: SparkSession, tables_dir: str, start: str = SEASON_START, e
               division: str | None = None, season: str | None = None) -> DataFrame:
     """Running PPG laid out wide for a chart: one row per date, one column per team.
 
-    The chart covers the teams of one league (division and season; by default the league the
-    featured team played most in within the range), since a chart column per team of every league
-    would not be read.
+    The chart covers the teams of one league, since a chart column per team of every league would not
+    be read: the given division and season (None for NULL), or without both the league the featured
+    team played most in within the range.
     """
     staged = in_range(_staged(spark, tables_dir), start, end)
-    if division is None or season is None:
+    if division is None and season is None:
         # The league the featured team played most matches in within the range.
         leagues = (staged_for_team(staged, FEATURED_TEAM).groupBy("division", "season").count()
                    .orderBy(F.desc("count"), F.asc_nulls_last("division"), F.asc_nulls_last("season")))

@@ -23,7 +23,7 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in its l
 
 
 def assign_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add ``name`` = 1..n following ``order`` (a list of sort-order columns); no shared ranks.
 
     ``order`` must be a total order over the rows (end it with a unique key) for the positions
@@ -56,7 +56,7 @@ def assign_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     )
     return (
         with_part.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(kind))
         .drop("_row_id", "_part", "_local", "_offset")
     )
 
@@ -70,7 +70,8 @@ def assign_group_positions(df: DataFrame, group_cols: Sequence[str], order: Sequ
     ranked by many tasks, where a window partitioned by the group would sort it in one.
     """
     groups = list(group_cols)
-    numbered = assign_positions(df, [F.asc_nulls_first(g) for g in groups] + list(order), name="_global")
+    numbered = assign_positions(df, [F.asc_nulls_first(g) for g in groups] + list(order), name="_global",
+                               kind="bigint")
     firsts = numbered.groupBy(*groups).agg(F.min("_global").alias("_first"))
     firsts = firsts.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_first")
     cond = None

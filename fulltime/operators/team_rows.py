@@ -23,8 +23,9 @@ def _side(team: str, opponent: str, is_home: bool, gf: str, ga: str):
     )
 
 
-def team_matches(staged: DataFrame) -> DataFrame:
-    """Split every staged match into a home row and an away row, repeats kept.
+def team_matches(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Split every staged match into a home row and an away row, repeats kept; ``keep`` names further
+    staged columns to carry along.
 
     Uses one ``inline`` over a two-element array, so the staged input is scanned once (a
     union of two selects would plan two scans).
@@ -33,11 +34,11 @@ def team_matches(staged: DataFrame) -> DataFrame:
         _side("home_team", "away_team", True, "home_goals", "away_goals"),
         _side("away_team", "home_team", False, "away_goals", "home_goals"),
     )
-    rows = staged.select("match_date", "division", "season", F.inline(sides))
+    rows = staged.select("match_date", "division", "season", *keep, F.inline(sides))
     return rows.select(
         "match_date", "team", "opponent", "is_home", "goals_for", "goals_against",
         match_points("goals_for", "goals_against").alias("points"),
-        "division", "season",
+        "division", "season", *keep,
     )
 
 

@@ -38,11 +38,13 @@ def build_session(master: str | None = None, app_name: str = "fulltime",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when that setting is absent
-    (a laptop or a test run) is a private folder created and recorded in the session.
+    The cluster names it in ``spark.checkpoint.dir`` or the application in ``setCheckpointDir``. Only
+    a local session (a laptop or a test run) gets a private folder when both are absent.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fulltime-work-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext

@@ -23,31 +23,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry text that every job parses (JSON payloads, CSV lines).
-_PARSED_TABLES = ("raw_matches", "raw_weather", "feed_lines")
-
-
-def spread_if_under_split(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has task slots.
-
-    Parquet splits at row-group boundaries, so a small table written as one row group is read by
-    one task, and the JSON or CSV parsing after it would run on one core. When the scan already
-    has at least as many splits as task slots (any large input) the frame is returned unchanged
-    and no shuffle is added.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    # Round robin references no column, so column pruning still reaches the scan.
-    return df.repartition(slots)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table, with zone-less timestamps."""
     df = spark.read.parquet(table_path(tables_dir, name))
     for column in _NTZ_COLUMNS.get(name, ()):
         if dict(df.dtypes).get(column) != "timestamp_ntz":
             df = df.withColumn(column, F.col(column).cast("timestamp_ntz"))
-    if name in _PARSED_TABLES:
-        df = spread_if_under_split(df)
     return df

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from fulltime.__main__ import job_names, main
+from fulltime.__main__ import job_names, main, typed
 from fulltime.plans.catalog import create_raw_tables, init_layers
 
 
@@ -32,3 +32,7 @@ def test_layers_and_raw_tables(spark):
     schema = spark.table("fttest_raw.csv_matches").schema.simpleString()
     assert schema == "struct<source:string,ingested_at:timestamp_ntz,payload:variant>"
     assert sorted(r.tableName for r in create_raw_tables(spark, "fttest").collect()) == tables
+
+
+def test_command_line_values_take_the_type_of_the_default():
+    assert typed("false", True) is False and typed("2", 1) == 2 and typed("2", None) == "2"

@@ -142,3 +142,9 @@ def test_failed_download_loads_nothing(spark):
     assert result.appended.count() == 0
     msgs = [r.message for r in result.failures.collect()]
     assert msgs == ["Failed to download CSV. HTTP 404 for URL: https://feeds.invalid/a.csv"]
+
+
+def test_long_quoted_fields_are_split(spark):
+    lines = ['a,"' + "x" * 200_000 + '",b', 'a,"' + '""' * 50_000 + '",b']
+    rows = spark.createDataFrame([(line,) for line in lines], "text string").select(feed_csv.split_csv_line("text").alias("f")).collect()
+    assert [len(r["f"][1]) for r in rows] == [200_000, 50_000] and all(r["f"][::2] == ["a", "b"] for r in rows)

@@ -18,6 +18,7 @@ from fulltime.plans.merge import merge_match_store, merge_team_kpis, newest_per_
 from fulltime.plans.staging_runs import StagedTable, stage_new_loads
 from fulltime.plans.tables import VersionedTable
 from fulltime.sources.tables import read_table
+from tests.builders import match, raw_from_records
 from tests.compare import spark_rows
 
 
@@ -99,3 +100,18 @@ def test_staging_by_raw_batches_handles_loads_arriving_in_parts(spark, small_dir
     stage_new_raw_batches(raw, table)
     stage_new_raw_batches(raw, table)
     assert Counter(spark_rows(table.read())) == Counter(spark_rows(staging.stage_matches(raw.read())))
+
+
+def test_later_parts_of_a_load_are_staged_and_merged(spark):
+    rows = [match("Alba", "Brio", 2, 0), match("Cova", "Duna", 1, 1), match("Cova", "Duna", 1, 1), match("Brio", "Cova", None, None)]
+    whole, first = raw_from_records(spark, rows), raw_from_records(spark, rows[:2])
+    table = StagedTable(spark, _tmp("parts") + "/stg")
+    kpis, store = (VersionedTable(spark, _tmp("parts") + "/t") for _ in range(2))
+    for raw in (first, whole, whole):
+        stage_new_loads(raw, table)
+        merge_team_kpis(staging.stage_matches(raw), kpis)
+        merge_match_store(staging.stage_matches(raw), store)
+    bag = lambda df: sorted(map(str, df.collect()))
+    assert bag(table.read()) == bag(staging.stage_matches(whole))
+    assert bag(kpis.read_part("kpis")) == bag(league.team_kpis(team_matches(staging.stage_matches(whole))).select(*kpis.read_part("kpis").columns))
+    assert store.read_part("rows").count() == 3
