@@ -225,3 +225,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert {r.match_date for r in back} >= {"2022-08-05", "2023-05-27"}
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_chart_columns_of_names_that_differ_only_in_case(spark, tmp_path):
+    series = spark.createDataFrame([("2022-09-01", "Cova", 3.0, 1), ("2022-09-01", "cova", 1.0, 1)],
+                                   "match_date string, team string, points_per_game double, cum_matches int")
+    wide = trends.ppg_wide(series, ["Cova", "cova"])
+    assert wide.columns == ["match_date", "Cova", "cova (2)"]
+    wide.write.parquet(f"{tmp_path}/chart")
+    assert tuple(wide.first()) == ("2022-09-01", 3.0, 1.0)
