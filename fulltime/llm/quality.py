@@ -12,10 +12,13 @@ rows (``TRAINING_ROWS``, the rows with the smallest id hashes). Scoring covers e
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,19 +57,42 @@ class WordViews(dict):
 VIEWS = WordViews()  # one per Python worker; it only saves time
 
 
-def text_features(text: str | None) -> np.ndarray:
-    """Table positions of a text's n-grams: one row per family, one column per word."""
+def word_views(text: str | None) -> np.ndarray:
+    """Both hashes of every word of a text, in order."""
     words = text.split() if text else []
-    views = np.fromiter(map(VIEWS.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(VIEWS.__getitem__, words), np.uint64, len(words))
+
+
+def table_positions(views: np.ndarray) -> np.ndarray:
+    """Table positions of the n-grams of a text's words: one row per family, one column per word."""
     letters, shape = views >> np.uint64(32), views & np.uint64(0xFFFFFFFF)
-    before = np.append(np.zeros(min(1, len(words)), np.uint64), letters[:-1])
+    before = np.append(np.zeros(min(1, len(views)), np.uint64), letters[:-1])
     shape = np.where(letters == before, shape + np.uint64(1 << 33), shape)
-    shape_before = np.append(np.zeros(min(1, len(words)), np.uint64), shape[:-1])
+    shape_before = np.append(np.zeros(min(1, len(views)), np.uint64), shape[:-1])
     keys = np.stack([letters, before * MIX + letters, shape, shape_before * MIX + shape])
     keys = (keys + np.arange(1, FAMILIES + 1, dtype=np.uint64)[:, None]) * MIX
     return (keys >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
 
 
+def text_features(text: str | None) -> np.ndarray:
+    return table_positions(word_views(text))
+
+
+class Examples:
+    """(features, label) pairs kept as packed word hashes; the n-grams, several times as large, are made
+    when a pair is read."""
+
+    def __init__(self, packed: Iterable[bytes], labels: Iterable[int]):
+        self.pairs = list(zip(packed, labels, strict=True))
+
+    def __len__(self) -> int:
+        return len(self.pairs)
+
+    def __iter__(self):
+        for packed, label in self.pairs:
+            yield table_positions(np.frombuffer(zlib.decompress(packed), np.uint64)), label
+
+
 @dataclass
 class FtrlModel:
     """Weights of the n-gram table and the bias. Untrained, it scores every text as good (0.88)."""
@@ -79,9 +105,9 @@ class FtrlModel:
         return float(1 / (1 + np.exp(-np.clip(margin, -35, 35))))
 
 
-def train(examples: list[tuple[np.ndarray, int]], epochs: int = EPOCHS, alpha: float = 2.0, beta: float = 1.0,
+def train(examples: list | Examples, epochs: int = EPOCHS, alpha: float = 2.0, beta: float = 1.0,
           l1: float = 0.02, l2: float = 0.001) -> FtrlModel:
-    """FTRL-Proximal over (features, label) pairs, in the given order."""
+    """FTRL-Proximal over (features, label) pairs, in the given order, read once per epoch."""
     if not examples:
         return FtrlModel()
     size = (1 << TABLE_BITS) + 1  # the last position is the bias
@@ -112,12 +138,12 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     known = (labels.where(F.col("quality").isNotNull() & (fold(F.col("doc_id")) != 2))
              .select("doc_id", F.col("quality").cast("int").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows))
-    hashed = F.pandas_udf(lambda texts: pd.Series([text_features(t).tobytes() for t in texts]), "binary")
+    packed = F.pandas_udf(lambda texts: pd.Series([zlib.compress(word_views(t).tobytes(), 1) for t in texts]), "binary")
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id")
-            .select(F.xxhash64("doc_id").alias("order"), "quality", hashed("text").alias("features")).toArrow())
-    rows = rows.sort_by([("order", "ascending"), ("quality", "ascending")])
-    return train([(np.frombuffer(f.as_buffer(), np.int32).reshape(FAMILIES, -1), q.as_py())
-                  for f, q in zip(rows["features"], rows["quality"], strict=True)])
+            .select(F.xxhash64("doc_id").alias("order"), "quality", packed("text").alias("words")).toArrow())
+    order = pc.sort_indices(rows.select(["order", "quality"]), [("order", "ascending"), ("quality", "ascending")])
+    words, labels = rows["words"], rows["quality"]
+    return train(Examples((words[i].as_py() for i in order.to_pylist()), (labels[i].as_py() for i in order.to_pylist())))
 
 
 def quality_score(spark: SparkSession, model: FtrlModel, text: Column) -> Column:
