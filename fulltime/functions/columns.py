@@ -77,6 +77,23 @@ def half_up_ratio(numerator, denominator, scale: int = 3) -> Column:
     return F.when(d > 0, quotient / F.lit(float(unit)))
 
 
+def name_key(name) -> Column:
+    """A name without surrounding white space, in lower case: equal for spellings of one name."""
+    return F.lower(F.regexp_replace(_col(name), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+
+
+def is_json_object(text) -> Column:
+    """Whether a text is one JSON object and nothing else (never NULL).
+
+    JSON functions ignore what follows the first value. Put into an array and into an object, the text
+    must be a single value of both, which no trailing text survives.
+    """
+    c = _col(text)
+    alone = (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"":'), c, F.lit("}")))) == 1)
+    return F.coalesce(c.rlike(r"^\s*\{") & alone, F.lit(False))
+
+
 def month_start(date) -> Column:
     """First day of the calendar month, as a DATE."""
     return F.trunc(_col(date), "month")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fulltime.functions.columns import half_up_ratio, safe_ratio
+from fulltime.functions.columns import half_up_ratio, name_key, safe_ratio
 from fulltime.operators.ranking import assign_group_positions, assign_positions
 
 STANDINGS_COLUMNS = (
@@ -197,9 +197,8 @@ def team_name_variants(rows: DataFrame) -> DataFrame:
     Counted per exact name first, so the second aggregate only sees distinct names.
     """
     per_name = rows.groupBy("team").agg(F.count(F.lit(1)).alias("_rows"))
-    key = F.lower(F.regexp_replace("team", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
     return (
-        per_name.withColumn("name_key", key)
+        per_name.withColumn("name_key", name_key("team"))
         .groupBy("name_key")
         .agg(F.array_sort(F.collect_list("team")).alias("variants"), F.sum("_rows").alias("row_count"))
         .where(F.size("variants") >= 2)

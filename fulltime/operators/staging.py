@@ -28,16 +28,28 @@ STAGED_SCHEMA = (
 )
 
 
+# A text field given as a JSON number, and the text before the next number outside quotes.
+_NUMBER_AS_TEXT = r'"(?:Date|HomeTeam|AwayTeam|Div|Season|Referee)"\s*+:\s*+-?[0-9]'
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _literal_numbers(payload: str):
+    """The payload with its numbers in quotes where a text field holds one: parsing would rewrite the
+    literal (20222023.0 as 2.0222023E7)."""
+    return F.when(F.col(payload).rlike(_NUMBER_AS_TEXT), F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')).otherwise(
+        F.col(payload))
+
+
 def typed_match_fields(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Every raw row with its eight typed match fields, before the validity filter.
 
     The payload is parsed once per row by ``json_tuple`` (exact, case-sensitive keys; an absent key
-    or JSON null gives NULL, a number its digits). Being a generator, it also keeps the optimizer
+    or JSON null gives NULL, a number its literal). Being a generator, it also keeps the optimizer
     from copying the parse into the staging filter, so filter and projection share one parse.
     """
     names = [f"_f{i}" for i in range(len(MATCH_FIELDS))]
     fields = raw.select("source", "ingested_at", "payload",
-                        F.json_tuple("payload", *MATCH_FIELDS).alias(*names))
+                        F.json_tuple(_literal_numbers("payload"), *MATCH_FIELDS).alias(*names))
     f = dict(zip(MATCH_FIELDS, (F.col(n) for n in names)))
     return fields.select(
         parse_match_date(f["Date"], day_first).alias("match_date"),

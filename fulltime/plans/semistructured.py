@@ -6,17 +6,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fulltime.functions.columns import is_json_object
 
-SEMISTRUCTURED_SCHEMA = "source STRING, ingested_at TIMESTAMP_NTZ, payload VARIANT"
+# ``exact_text`` keeps the payload's text where a semi-structured value could round one of its numbers.
+SEMISTRUCTURED_SCHEMA = "source STRING, ingested_at TIMESTAMP_NTZ, payload VARIANT, exact_text STRING"
+ROUNDED_NUMBER = r"[0-9.]{39}|[0-9][eE][-+]?[0-9]"
 QUARANTINE_SCHEMA = "source STRING, ingested_at TIMESTAMP_NTZ, payload STRING"
 
 
 def semistructured_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with payload as VARIANT, invalid rows with the original text)."""
     parsed = raw.select("source", "ingested_at", "payload", F.try_parse_json("payload").alias("v"))
-    is_object = F.col("v").isNotNull() & F.col("payload").rlike(r"^\s*\{")
+    is_object = F.col("v").isNotNull() & is_json_object("payload")
     flagged = parsed.withColumn("_ok", is_object)
-    valid = flagged.where("_ok").select("source", "ingested_at", F.col("v").alias("payload"))
+    valid = flagged.where("_ok").select(
+        "source", "ingested_at", F.col("v").alias("payload"),
+        F.when(F.col("payload").rlike(ROUNDED_NUMBER), F.col("payload")).alias("exact_text"))
     invalid = flagged.where(~F.col("_ok")).select("source", "ingested_at", "payload")
     return valid, invalid
 
@@ -29,7 +34,7 @@ def write_semistructured(raw: DataFrame, table_path: str, quarantine_path: str)
     invalid.write.mode("errorifexists").parquet(quarantine_path)
     spark = raw.sparkSession
     stored = spark.read.schema(SEMISTRUCTURED_SCHEMA).parquet(table_path).select(
-        "source", "ingested_at", F.to_json("payload").alias("payload_json"), F.lit(True).alias("valid"))
+        "source", "ingested_at", F.coalesce("exact_text", F.to_json("payload")).alias("payload_json"), F.lit(True).alias("valid"))
     held = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
         "source", "ingested_at", F.lit(None).cast("string").alias("payload_json"), F.lit(False).alias("valid"))
     return stored.unionByName(held)
