@@ -14,10 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulltime.operators import feeds, history, league, quality, report, staging, trends, weather
+from fulltime.operators import (
+    cleaning, feeds, history, league, quality, ratings, referees, report, schedule, staging, trends, weather,
+)
 from fulltime.operators.team_rows import in_range, staged_for_team
 from fulltime.operators.team_rows import team_matches as split_sides
-from fulltime.plans import export, ingest, merge, refresh, semistructured
+from fulltime.plans import export, ingest, marts, merge, refresh, semistructured
 from fulltime.plans.ingest import RawTable
 from fulltime.plans.staging_runs import StagedTable, stage_new_loads
 from fulltime.plans.tables import VersionedTable, replace_table, write_staged_matches
@@ -78,6 +80,12 @@ def distinct_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.distinct_matches(_staged(spark, tables_dir))
 
 
+def clean_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the clean matches table (one spelling per team, one row per match) and return it."""
+    return replace_table(cleaning.clean_matches(distinct_matches(spark, tables_dir)),
+                         f"{tables_root(spark)}/clean_matches")
+
+
 def rejected_raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw rows that staging drops, with the first failed rule, to the quarantine table."""
     rejected = staging.rejected_matches(read_table(spark, tables_dir, "raw_matches"))
@@ -141,6 +149,21 @@ def referee_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return league.referee_summary(_staged(spark, tables_dir))
 
 
+def referee_bias_by_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each referee's share of home wins against the division's own."""
+    return referees.referee_home_bias(distinct_matches(spark, tables_dir))
+
+
+def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings per division and season that account for the strength of opponents."""
+    return ratings.team_ratings(distinct_matches(spark, tables_dir))
+
+
+def season_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match days of every division and season with their fixtures and those still unplayed."""
+    return schedule.season_calendar(read_table(spark, tables_dir, "fixtures"), _staged(spark, tables_dir))
+
+
 def biggest_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three winning margins per division and season, ties kept."""
     return league.biggest_wins(staging.distinct_matches(_staged(spark, tables_dir)))
@@ -243,6 +266,11 @@ def raw_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.raw_load_summary(read_table(spark, tables_dir, "raw_matches"))
 
 
+def load_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each raw load writes its slash dates day-first or month-first."""
+    return quality.load_date_order(read_table(spark, tables_dir, "raw_matches"))
+
+
 def duplicate_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records present in more than one load."""
     return quality.duplicate_loads(read_table(spark, tables_dir, "raw_matches"))
@@ -260,6 +288,12 @@ def ingest_feed_files(spark: SparkSession, tables_dir: str, ingested_at: dt.date
     return ingest.ingest_feed_files(raw, sources, lines, ingested_at).appended
 
 
+def ingest_feed_bodies(spark: SparkSession, tables_dir: str, ingested_at: dt.datetime = INGESTED_AT) -> DataFrame:
+    """Append every record of whole CSV files, line breaks in quotes included, to a raw table."""
+    raw = RawTable(spark, fresh_dir(spark, "raw_matches"))
+    return ingest.ingest_feed_bodies(raw, read_table(spark, tables_dir, "feed_bodies"), ingested_at)
+
+
 def ingest_feed_incremental(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
     """Restartable ingestion: ``runs`` runs into one raw table; returns every row they appended.
 
@@ -300,6 +334,12 @@ def raw_to_semistructured(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                f"{out}/matches", f"{out}/quarantine")
 
 
+def team_overview(spark: SparkSession, tables_dir: str, start: str = SEASON_START, end: str = SEASON_END) -> DataFrame:
+    """Publish the marts as named tables and return one overview row per team, read from them."""
+    marts.publish_marts(_staged(spark, tables_dir), start, end)
+    return marts.team_overview(spark)
+
+
 def export_marts(spark: SparkSession, tables_dir: str, start: str = SEASON_START, end: str = SEASON_END,
                  out_dir: str | None = None) -> DataFrame:
     """Standings, running PPG and monthly goals marts stored and exported as CSV."""
@@ -453,3 +493,9 @@ def team_daily_form(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team and season: longest runs of wins, unbeaten matches and clean sheets."""
     return trends.team_streaks(split_sides(_staged(spark, tables_dir)))
+
+
+def match_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every match with the weather at the home ground on match day."""
+    return weather.match_weather(distinct_matches(spark, tables_dir), read_table(spark, tables_dir, "team_stations"),
+                                 read_table(spark, tables_dir, "raw_weather"))

@@ -103,3 +103,32 @@ ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY d ORDER BY points DESC
 SELECT ranked.team, ranked.d AS match_date, position, matches, points, CAST(gf - ga AS BIGINT) AS goal_diff
 FROM ranked JOIN (SELECT DISTINCT team, match_date FROM r) played
   ON played.team = ranked.team AND played.match_date = ranked.d"""
+
+REFEREE_HOME_BIAS_SQL = f"""WITH m AS (SELECT * FROM ({DISTINCT_MATCHES_SQL}) WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL),
+r AS (SELECT referee, division, count(*) AS matches, count(*) FILTER (home_goals > away_goals) AS home_wins
+      FROM m GROUP BY ALL),
+d AS (SELECT division, count(*) AS n, count(*) FILTER (home_goals > away_goals) / count(*) AS p FROM m GROUP BY ALL)
+SELECT referee, r.division, matches, home_wins, home_wins / matches AS home_win_share, n AS division_matches,
+       p AS division_home_win_share, home_wins / matches - p AS share_gap,
+       CASE WHEN p > 0 AND p < 1 THEN (home_wins / matches - p) / sqrt(p * (1 - p) / matches) END AS z_score
+FROM r JOIN d ON r.division IS NOT DISTINCT FROM d.division"""
+
+SEASON_CALENDAR_SQL = f"""WITH f AS (
+  SELECT *, EXISTS (SELECT 1 FROM ({STAGED_MATCHES_SQL}) s
+                    WHERE s.division IS NOT DISTINCT FROM x.division AND s.season IS NOT DISTINCT FROM x.season
+                      AND s.match_date = x.match_date AND s.home_team = x.home_team AND s.away_team = x.away_team
+                      AND s.home_goals IS NOT NULL AND s.away_goals IS NOT NULL) AS played
+  FROM fixtures x)
+SELECT division, season, match_date,
+       CASE WHEN match_date IS NOT NULL THEN CAST(row_number() OVER (
+         PARTITION BY division, season ORDER BY match_date NULLS LAST) AS INT) END AS match_day,
+       count(*) AS fixtures, count(*) FILTER (NOT played) AS unplayed
+FROM f GROUP BY division, season, match_date"""
+
+CLEAN_MATCHES_SQL = f"""WITH n AS (
+  SELECT team, lower(regexp_replace(team, '^\\s+|\\s+$', '', 'g')) AS name_key, count(*) AS n
+  FROM ({TEAM_MATCHES_SQL}) GROUP BY team),
+u AS (SELECT team, first_value(team) OVER (PARTITION BY name_key ORDER BY n DESC, team) AS spelling FROM n)
+SELECT match_date, h.spelling AS home_team, a.spelling AS away_team, home_goals, away_goals, division, season, referee,
+       count(*) AS copies
+FROM ({STAGED_MATCHES_SQL}) s JOIN u h ON h.team = s.home_team JOIN u a ON a.team = s.away_team GROUP BY ALL"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fulltime.functions.columns import DAY_FIRST_DATE, MONTH_FIRST_DATE, SLASH_SHAPE, is_json_object
 from fulltime.operators.staging import typed_match_fields
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -14,9 +15,15 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
     """Per top-level payload key: rows having it and how many hold null, '', a number or text.
 
     Payloads are read as a map of semi-structured values, so each value keeps its JSON kind.
-    Text that is not a JSON object contributes nothing.
+    Text that is not one JSON object contributes nothing. A key repeated in a payload counts once, with
+    its last value.
     """
-    entries = raw.select(F.explode(F.from_json("payload", "map<string,variant>")).alias("payload_key", "v"))
+    members = F.map_entries(F.from_json("payload", "map<string,variant>"))
+    names = F.transform(members, lambda m: m["key"])
+    last = F.filter(members, lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
+    repeated = F.size(F.array_distinct(names)) < F.size(names)
+    entries = raw.where(is_json_object("payload")).select(
+        F.inline(F.when(repeated, last).otherwise(members)).alias("payload_key", "v"))
     kind = F.schema_of_variant("v")
     is_null = F.is_variant_null("v")
     is_string = kind == "STRING"
@@ -63,3 +70,19 @@ def duplicate_loads(raw: DataFrame) -> DataFrame:
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     ).where(F.col("loads") >= 2)
+
+
+def load_date_order(raw: DataFrame) -> DataFrame:
+    """Per load with slash dates: how many can only be read day-first, only month-first, or both ways,
+    and the order that follows. Staging a load in the wrong order swaps or drops its dates."""
+    date = F.col("date")
+    slash = raw.select("source", "ingested_at", F.json_tuple("payload", "Date").alias("date")).where(
+        date.rlike(SLASH_SHAPE))
+    day, month = (F.try_to_date(date, shape).isNotNull() for shape in (DAY_FIRST_DATE, MONTH_FIRST_DATE))
+    day_only, month_only = F.col("day_first_rows") > 0, F.col("month_first_rows") > 0
+    return slash.where(day | month).groupBy("source", "ingested_at").agg(
+        F.count_if(day & ~month).alias("day_first_rows"),
+        F.count_if(month & ~day).alias("month_first_rows"),
+        F.count_if(day & month).alias("either_rows"),
+    ).withColumn("date_order", F.when(day_only & month_only, "mixed").when(day_only, "day-first")
+                 .when(month_only, "month-first").otherwise("unclear"))

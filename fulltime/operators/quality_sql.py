@@ -50,3 +50,14 @@ STAGED_CSV_TEXT_SQL = f"""SELECT strftime(match_date, '%Y-%m-%d') AS match_date,
                  THEN '.' || lpad(CAST(microsecond(ingested_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
          AS ingested_at
 FROM ({STAGED_MATCHES_SQL})"""
+
+LOAD_DATE_ORDER_SQL = """WITH d AS (
+  SELECT source, ingested_at, json_extract_string(CASE WHEN json_valid(payload) THEN payload END, '$.Date') AS d
+  FROM raw_matches),
+r AS (SELECT source, ingested_at, try_strptime(d, '%d/%m/%Y') IS NOT NULL AS day, try_strptime(d, '%m/%d/%Y') IS NOT NULL AS month
+      FROM d WHERE regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')),
+c AS (SELECT source, ingested_at, count(*) FILTER (day AND NOT month) AS day_first_rows,
+             count(*) FILTER (month AND NOT day) AS month_first_rows, count(*) FILTER (day AND month) AS either_rows
+      FROM r WHERE day OR month GROUP BY ALL)
+SELECT *, CASE WHEN day_first_rows > 0 AND month_first_rows > 0 THEN 'mixed' WHEN day_first_rows > 0 THEN 'day-first'
+               WHEN month_first_rows > 0 THEN 'month-first' ELSE 'unclear' END AS date_order FROM c"""

@@ -1,6 +1,6 @@
 """Reference statements (DuckDB dialect) for the per-team series."""
 
-from fulltime.operators.league_sql import FEATURED_TEAM, SEASON_STANDINGS_SQL, TEAM_ROWS_IN_SEASON_SQL
+from fulltime.operators.league_sql import FEATURED_TEAM, SEASON_STANDINGS_SQL, TEAM_KPIS_SQL, TEAM_ROWS_IN_SEASON_SQL
 from fulltime.operators.staging_sql import TEAM_MATCHES_SQL
 
 SEASON_PPG_TIMESERIES_SQL = f"""SELECT match_date, team, opponent, is_home, cum_matches, cum_points,
@@ -60,3 +60,9 @@ JOIN ({_longest_run_sql('goals_for >= goals_against', 'unbeaten')}) u
   ON u.team = m.team AND u.season IS NOT DISTINCT FROM m.season
 JOIN ({_longest_run_sql('goals_against = 0', 'clean_sheet')}) c
   ON c.team = m.team AND c.season IS NOT DISTINCT FROM m.season"""
+
+SEASON_TEAM_OVERVIEW_SQL = f"""SELECT s.team, s.position, s.points, s.points_per_game,
+       (SELECT max(cum.points_per_game) FROM ({SEASON_PPG_TIMESERIES_SQL}) cum WHERE cum.team = s.team) AS best_points_per_game,
+       (SELECT max(g.goals_scored) FROM ({SEASON_MONTHLY_GOALS_SQL}) g WHERE g.team = s.team) AS best_month_goals,
+       k.matches AS all_matches, k.points AS all_points
+FROM ({SEASON_STANDINGS_SQL}) s JOIN ({TEAM_KPIS_SQL}) k ON k.team = s.team"""

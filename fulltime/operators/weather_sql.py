@@ -47,3 +47,18 @@ FROM (SELECT m.*, w.mean_tmax, w.mean_prcp,
       FROM ({DISTINCT_MATCHES_SQL}) m LEFT JOIN ({_DAILY}) w ON w.match_date = m.match_date
       WHERE m.home_goals IS NOT NULL AND m.away_goals IS NOT NULL)
 GROUP BY precipitation_band, temperature_band"""
+
+MATCH_WEATHER_SQL = f"""WITH w AS (
+  SELECT json_extract_string(payload, '$.station') AS station,
+         CAST(try_strptime(json_extract_string(payload, '$.date'), '%Y%m%d') AS DATE) AS obs_date,
+         json_extract_string(payload, '$.element') AS element,
+         TRY_CAST(json_extract_string(payload, '$.value') AS DECIMAL(38,9)) AS v
+  FROM raw_weather WHERE json_valid(payload) AND coalesce(json_extract_string(payload, '$.qflag'), '') = ''),
+d AS (SELECT station, obs_date, CAST(max(v) FILTER (element = 'TMAX') AS DOUBLE) / 10 AS temp_max,
+             CAST(min(v) FILTER (element = 'TMIN') AS DOUBLE) / 10 AS temp_min,
+             CAST(max(v) FILTER (element = 'PRCP') AS DOUBLE) / 10 AS precipitation
+      FROM w WHERE v <> -9999 GROUP BY ALL)
+SELECT match_date, home_team, away_team, home_goals, away_goals, division, season, referee, t.station, temp_max, temp_min,
+       precipitation
+FROM ({DISTINCT_MATCHES_SQL}) m LEFT JOIN team_stations t ON t.team = m.home_team
+LEFT JOIN d ON d.station = t.station AND d.obs_date = m.match_date"""

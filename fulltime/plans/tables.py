@@ -123,10 +123,11 @@ class VersionedTable:
         number = versions[-1][0] + 1 if versions else 0
         path = f"{self.root}/{folders.version_folder_name(number)}"
         for name, df in parts.items():
+            columns = (partition_by or {}).get(name, ())
+            if columns:  # few files of even size per value, not one from every task; large values are split
+                df = df.hint("rebalance", *map(F.col, columns))
             writer = df.write.mode("errorifexists")
-            if partition_by and partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(f"{path}/{name}")
+            (writer.partitionBy(*columns) if columns else writer).parquet(f"{path}/{name}")
         for name in csv_parts:
             export_csv(self.spark.read.parquet(f"{path}/{name}"), f"{path}/{name}_csv")
         folders.mark_committed(self.spark, path)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLE_NAMES = ("raw_matches", "feed_sources", "feed_lines", "raw_weather", "team_logos")
+TABLE_NAMES = ("raw_matches", "feed_sources", "feed_lines", "feed_bodies", "raw_weather", "team_logos", "fixtures",
+               "team_stations")
 
 _NTZ_COLUMNS = {
     "raw_matches": ("ingested_at",),

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("raw_matches", "feed_sources", "feed_lines", "raw_weather", "team_logos")
+from fulltime.sources.tables import TABLE_NAMES as TABLES
 
 
 def _norm(value):

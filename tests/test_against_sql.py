@@ -35,6 +35,12 @@ CASES = {
     "stage_weather": (jobs.stage_weather, weather_sql.STAGED_WEATHER_SQL),
     "match_weather_impact": (jobs.match_weather_impact, weather_sql.MATCH_WEATHER_IMPACT_SQL),
     "team_daily_form": (jobs.team_daily_form, trends_sql.TEAM_DAILY_FORM_SQL),
+    "clean_matches": (jobs.clean_matches, league_sql.CLEAN_MATCHES_SQL),
+    "referee_bias_by_venue": (jobs.referee_bias_by_venue, league_sql.REFEREE_HOME_BIAS_SQL),
+    "season_calendar": (jobs.season_calendar, league_sql.SEASON_CALENDAR_SQL),
+    "load_date_order": (jobs.load_date_order, quality_sql.LOAD_DATE_ORDER_SQL),
+    "match_weather": (jobs.match_weather, weather_sql.MATCH_WEATHER_SQL),
+    "team_overview": (jobs.team_overview, trends_sql.SEASON_TEAM_OVERVIEW_SQL),
     "team_streaks": (jobs.team_streaks, trends_sql.TEAM_STREAKS_SQL),
     "standings_report": (jobs.standings_report, league_sql.SEASON_STANDINGS_REPORT_SQL),
     "fetch_status_by_url": (jobs.fetch_status_by_url, feeds_sql.FETCH_STATUS_BY_URL_SQL),
