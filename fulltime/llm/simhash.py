@@ -12,7 +12,7 @@ there with all its visitors. No linked pair escapes, and no pair is compared wit
 
 **Skew.** Equal fingerprints are collapsed first, so copies cost nothing here. An anchor with more
 fingerprints than ``cell_rows`` is split into a grid of cells, each comparing one part of its homes
-with one part of its visitors. Cells return a spanning forest of the links they find, not all pairs.
+with one part of all its fingerprints. Cells return a spanning forest of the links they find, not all pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulltime.llm.common import ascii_words, over_batches, stored_table, written
@@ -117,16 +117,26 @@ def anchor_rows(classes: DataFrame, max_distance: int) -> DataFrame:
 
 
 def into_cells(rows: DataFrame, cell_rows: int) -> DataFrame:
-    """Split the anchors with more than ``cell_rows`` fingerprints into a grid of cells."""
+    """Split the anchors with more than ``cell_rows`` fingerprints into a grid of cells.
+
+    Cell (i, j) compares the homes of part i with all fingerprints of part j. Comparisons are
+    symmetric, so homes of two parts meet in one of their two cells only.
+    """
     large = (rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > cell_rows)
              .select("anchor", F.ceil(F.col("n") / cell_rows).cast("int").alias("parts")))
     parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("fp"), parts).cast("int")
-    other = F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
-    cell = F.when(F.col("home"), F.struct(F.col("own").alias("i"), F.col("other").alias("j"))).otherwise(
-        F.struct(F.col("other").alias("i"), F.col("own").alias("j")))
-    return (rows.join(large, "anchor", "left").select("anchor", "fp", "home", own.alias("own"), other)
-            .select(F.xxhash64("anchor", cell).alias("cell"), "fp", "home"))
+    split = rows.join(large, "anchor", "left").select(
+        "anchor", "fp", "home", F.pmod(F.xxhash64("fp"), parts).cast("int").alias("own"),
+        F.sequence(F.lit(0), parts - 1).alias("all"))
+
+    def cell(i: Column, j: Column, home: bool) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), F.lit(home).alias("home"))
+
+    as_home = F.transform("all", lambda j: cell(F.col("own"), j, True))
+    as_visitor = F.transform(F.filter("all", lambda i: ~F.col("home") | (i < F.col("own"))),
+                             lambda i: cell(i, F.col("own"), False))
+    at = F.explode(F.when(F.col("home"), F.concat(as_home, as_visitor)).otherwise(as_visitor)).alias("at")
+    return split.select("anchor", "fp", at).select(F.xxhash64("anchor", "at.i", "at.j").alias("cell"), "fp", "at.home")
 
 
 def compare_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -167,6 +177,13 @@ def compare_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Itera
         yield from links(*kept)
 
 
+def near_links(classes: DataFrame, max_distance: int = MAX_DISTANCE, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Links (a, b) that connect all distinct fingerprints ``fp`` within ``max_distance`` of each other."""
+    cells = into_cells(written(anchor_rows(classes, max_distance), "anchors"), cell_rows)
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
+        lambda batches: compare_cells(batches, max_distance), "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
                     cell_rows: int = CELL_ROWS) -> DataFrame:
     """One row per document: doc_id, fp (signed 64-bit fingerprint), component_id (the smallest doc_id
@@ -179,10 +196,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
         raise ValueError("anchors cover at most 7 differing bits")
     rows = written(fingerprints(docs, shingle_words), "fingerprints")
     classes = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    cells = into_cells(written(anchor_rows(classes, max_distance), "anchors"), cell_rows)
-    links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
-        lambda batches: compare_cells(batches, max_distance), "a bigint, b bigint")
-    groups = connected_components(links)
+    groups = connected_components(near_links(classes, max_distance, cell_rows))
     # Component roots are fingerprints; a group's id is the smallest document id in it.
     named = classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("root"))

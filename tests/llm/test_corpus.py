@@ -42,6 +42,16 @@ def test_fingerprint_groups_equal_brute_force(spark, cell_rows):
     assert {r["doc_id"]: r["component_id"] for r in rows} == want
 
 
+def test_fingerprints_at_home_in_different_parts_of_an_anchor_are_linked(spark):
+    # Each pair differs in 4 bits and has only the home anchor of its equal first blocks in common.
+    firsts = [sum(0x1F << 5 * i for i in range(4) if n >> i & 1) for n in range(16)]
+    pairs = [(k | 0b1 << 21 | 0b1 << 43, k | 0b1011 << 21 | 0b1011 << 43) for k in firsts]
+    classes = spark.createDataFrame([(fp,) for pair in pairs for fp in pair], "fp bigint")
+    for cell_rows in (1, 2048):
+        found = {frozenset(r) for r in simhash.near_links(classes, cell_rows=cell_rows).collect()}
+        assert found == {frozenset(pair) for pair in pairs}
+
+
 def test_every_pair_within_the_distance_shares_an_anchor(spark):
     rng = np.random.default_rng(1)
     one = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
