@@ -4,7 +4,8 @@ Three patterns find assigned credentials, access keys and long hexadecimal strin
 longer string of key-like characters is a candidate: a window slides over it, the counts of its
 characters are kept up by one addition and one removal per step, and the candidate is a secret if some
 window's Shannon entropy reaches the limit of its character class. Candidates that match the allow
-list (placeholders, examples) are suppressed; pattern matches never are.
+list (placeholders, examples) are suppressed; pattern matches never are. A candidate inside a pattern
+match adds nothing and is left out; one that reaches beyond it is a span of its own.
 
 All positions are code points, end exclusive. Null and empty texts hold no secrets.
 """
@@ -95,7 +96,7 @@ def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     random_enough = F.expr(f"""filter(_found.entropy, x -> IF(x.match rlike '^[0-9a-f]+$',
         {highest_entropy("x.match", HEX_ALPHABET)} >= {HEX_BITS}, {highest_entropy("x.match", KEY_ALPHABET)} >= {KEY_BITS}))""")
     extra = F.filter(random_enough, lambda x: ~x["match"].rlike(allowed) & ~F.exists(
-        "secret_base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+        "secret_base", lambda b: (b["start"] <= x["start"]) & (x["end"] <= b["end"])))
     return found.withColumn("secret_spans", F.array_sort(F.concat(
         "secret_base", F.transform(extra, lambda x: x.dropFields("match"))))).drop("_hits", "_found")
 
