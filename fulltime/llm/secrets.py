@@ -3,7 +3,8 @@
 Three patterns find assigned credentials, access keys and long hexadecimal strings. Beyond them, every
 longer string of key-like characters is a candidate: a window slides over it, the counts of its
 characters are kept up by one addition and one removal per step, and the candidate is a secret if some
-window's Shannon entropy reaches the limit of its character class. Candidates that match the allow
+window's Shannon entropy reaches the limit of its character class. Strings of several words, such as
+paths, aren't secrets unless they hold digits and are long; short numbers aren't either. Candidates that match the allow
 list (placeholders, examples) are suppressed; pattern matches never are. A candidate inside a pattern
 match adds nothing and is left out; one that reaches beyond it is a span of its own.
 
@@ -22,13 +23,17 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}"  # the same spans as maximal runs of at least 32
 KINDS = ("assign", "access", "hex", "entropy")
 
-# Candidates hold a digit, which ordinary long words don't.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}+"
-WINDOW = 20
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+WINDOW, SHORT_WINDOW = 20, 16  # candidates shorter than the first are judged by the second
 # Character classes by alphabet, with the entropy in bits that a window of a random string exceeds.
 HEX_ALPHABET = "0123456789abcdef"
 KEY_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 HEX_BITS, KEY_BITS = 2.8, 3.6
+SHORT_HEX_BITS, SHORT_KEY_BITS, SHORT_LETTER_BITS = 2.6, 3.3, 3.6
+# Paths and compound names reach the entropy of keys, but consist of words: few characters are left without them.
+WORDS = "[A-Z]?[a-z]{3,}|[A-Z]{4,}|[+/_-]"
+LOOSE = 6
+ONE_CASE = "^([A-Z]?[a-z]+|[A-Z]+)$"  # a single run of letters; no word of this length has a key's entropy
 ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|your|x{6,}|0{8,}|1234567|abcdef[g0]"
 REPLACEMENT = "[SECRET]"
 
@@ -76,6 +81,19 @@ def highest_entropy(candidate: str, alphabet: str, window: int = WINDOW) -> str:
         acc -> acc.best)"""
 
 
+def looks_random(candidate: str) -> str:
+    """SQL for whether ``candidate`` has the entropy of a key of its length and character class."""
+    loose = f"char_length(regexp_replace({candidate}, '{WORDS}', '')) >= {LOOSE}"
+    return f"""CASE
+        WHEN char_length({candidate}) >= {WINDOW} THEN IF({candidate} rlike '^[0-9a-f]+$',
+            {highest_entropy(candidate, HEX_ALPHABET)} >= {HEX_BITS},
+            ({candidate} rlike '[0-9]|{ONE_CASE}' OR {loose}) AND {highest_entropy(candidate, KEY_ALPHABET)} >= {KEY_BITS})
+        WHEN {candidate} rlike '^[0-9]+$' THEN false
+        WHEN {candidate} rlike '^[0-9a-f]+$' THEN {highest_entropy(candidate, HEX_ALPHABET, SHORT_WINDOW)} >= {SHORT_HEX_BITS}
+        ELSE ({candidate} rlike '{ONE_CASE}' OR {loose}) AND {highest_entropy(candidate, KEY_ALPHABET, SHORT_WINDOW)}
+            >= IF({candidate} rlike '{ONE_CASE}', {SHORT_LETTER_BITS}, {SHORT_KEY_BITS}) END"""
+
+
 def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     """``docs`` with two more columns: ``secret_spans``, all spans (start, kind, end) sorted by start and
     kind, where kind counts from 0 in the order of ``KINDS``, and ``secret_base``, those of the three patterns.
@@ -93,8 +111,7 @@ def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
         F.filter("_found.access", lambda x: F.char_length(x["match"]) >= 16),
         F.col("_found.hex"))
     found = found.withColumn("secret_base", F.array_sort(F.transform(base, lambda x: x.dropFields("match"))))
-    random_enough = F.expr(f"""filter(_found.entropy, x -> IF(x.match rlike '^[0-9a-f]+$',
-        {highest_entropy("x.match", HEX_ALPHABET)} >= {HEX_BITS}, {highest_entropy("x.match", KEY_ALPHABET)} >= {KEY_BITS}))""")
+    random_enough = F.expr(f"filter(_found.entropy, x -> {looks_random('x.match')})")
     extra = F.filter(random_enough, lambda x: ~x["match"].rlike(allowed) & ~F.exists(
         "secret_base", lambda b: (b["start"] <= x["start"]) & (x["end"] <= b["end"])))
     return found.withColumn("secret_spans", F.array_sort(F.concat(
