@@ -1,21 +1,24 @@
 """Personal data in texts, and the terms around it that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Each distinct value is a protected
-entity. Removing the value isn't enough if a term beside it occurs hardly anywhere else: that term still
-points to the entity. How much it reveals is measured over the whole corpus, in documents,
+entity. Removing the value isn't enough if a term in its documents occurs hardly anywhere else: that term
+still points to the entity. How much it reveals is measured over the whole corpus, in documents,
 
     disclosure(entity, term) = PMI(entity; term) / information(entity),
 
 pointwise mutual information as a share of the entity's own information content: 0 for an unrelated
 term, 1 for one that never occurs without the entity. Terms from ``GENERALISE`` on are replaced by their
-kind, from ``REMOVE`` on they are removed. A pair needs ``MIN_DOCUMENTS`` documents as evidence, since every
-rare word would otherwise seem to reveal whatever stands beside it. Texts without personal data stay as they are.
+kind, from ``REMOVE`` on they are removed, wherever they stand in the entity's documents. Every rare word
+seems to reveal what stands in the same text, so a pair also needs evidence: its log-likelihood ratio against
+chance must exceed what the best of all terms of the corpus reaches by chance, but for a share ``CHANCE`` of
+the entities. Texts without personal data stay as they are.
 
 Positions are code points, end exclusive.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -30,8 +33,7 @@ from fulltime.llm.common import stored_table, written
 KINDS = ("email", "ip", "card", "phone", "generalise", "remove")
 REPLACEMENTS = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "[TERM]", "")
 GENERALISE, REMOVE = 0.7, 0.9
-MIN_DOCUMENTS = 5
-REACH = 60  # characters on either side in which a term belongs to an entity
+CHANCE = 0.01
 COUNTER_ROWS = 500_000
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -85,32 +87,39 @@ def personal_data(text: str) -> list[tuple[int, int, int]]:
 
 
 def mentions(docs: DataFrame) -> DataFrame:
-    """Stored (row, doc_id, base, near): personal data per text, and the terms within reach of each value."""
-    schema = ("row bigint, doc_id bigint, base array<struct<start:int,kind:int,end:int>>, "
-              "near array<struct<entity:string,term:string,start:int,end:int>>")
+    """Stored (row, doc_id, base, entities, terms): personal data per text, its distinct values, and, if there
+    are any, the distinct terms of the text with their places outside personal data."""
+    schema = ("row bigint, doc_id bigint, base array<struct<start:int,kind:int,end:int>>, entities array<string>, "
+              "terms array<struct<term:string,at:array<struct<start:int,end:int>>>>")
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-    term = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    term = pa.list_(pa.struct([("term", pa.string()), ("at", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
+
+    def places(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
+        at: dict[str, list[dict]] = {}
+        covered, following = 0, 0  # the furthest end of the spans that begin before the term's end
+        for m in TERM.finditer(text):
+            while following < len(spans) and spans[following][0] < m.end():
+                covered = max(covered, spans[following][2])
+                following += 1
+            found = at.setdefault(m[0].lower(), [])
+            if covered <= m.start():
+                found.append({"start": m.start(), "end": m.end()})
+        return [{"term": t, "at": x} for t, x in at.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            base, near = [], []
+            base, entities, terms = [], [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 spans = personal_data(text)
-                beside = []
-                for a, kind, b in spans:
-                    low = max(0, a - REACH)
-                    for m in TERM.finditer(text, low, b + REACH):
-                        cut = m.start() == low > 0 and text[low - 1].isalpha() or m.end() == b + REACH
-                        if not cut and not any(s < m.end() and m.start() < e for s, _, e in spans):
-                            beside.append({"entity": f"{kind}:{text[a:b].lower()}", "term": m[0].lower(),
-                                           "start": m.start(), "end": m.end()})
                 base.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
-                near.append(beside)
+                entities.append(list({f"{k}:{text[a:b].lower()}" for a, k, b in spans}))
+                terms.append(places(text, spans) if spans else [])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(row, row + len(base)), pa.int64()), batch.column("doc_id"), pa.array(base, span), pa.array(near, term)],
-                ["row", "doc_id", "base", "near"])
+                [pa.array(range(row, row + len(base)), pa.int64()), batch.column("doc_id"), pa.array(base, span),
+                 pa.array(entities, pa.list_(pa.string())), pa.array(terms, term)],
+                ["row", "doc_id", "base", "entities", "terms"])
             row += len(base)
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -118,12 +127,12 @@ def mentions(docs: DataFrame) -> DataFrame:
 
 
 def term_documents(docs: DataFrame) -> DataFrame:
-    """(term, documents): in how many texts each term of the corpus occurs."""
+    """Stored (term, documents): in how many texts each term of the corpus occurs."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for value in batch.column("text"):
-                counts.update(set(TERM.findall((value.as_py() or "").lower())))
+                counts.update({t.lower() for t in set(TERM.findall(value.as_py() or ""))})
                 if len(counts) > COUNTER_ROWS:
                     yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names)
                     counts.clear()
@@ -132,10 +141,21 @@ def term_documents(docs: DataFrame) -> DataFrame:
 
     names = ["term", "documents"]
     parts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(partial, "term string, documents bigint")
-    return parts.groupBy("term").agg(F.sum("documents").alias("documents"))
+    return written(parts.groupBy("term").agg(F.sum("documents").alias("documents")), "term-documents")
 
 
-def find_disclosures(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, generalise: float = GENERALISE,
+def evidence(both: Column, own: Column, documents: Column, total: float) -> Column:
+    """Half the log-likelihood ratio, in nats, of two things found in ``own`` and ``documents`` of ``total``
+    texts, and together in ``both``, against their being independent."""
+    def cell(n: Column, a: Column, b: Column) -> Column:
+        return F.when(n > 0, n * F.ln(n / a * total / b)).otherwise(0.0)
+
+    return (cell(both, own, documents) + cell(own - both, own, total - documents)
+            + cell(documents - both, total - own, documents)
+            + cell(total - own - documents + both, total - own, total - documents))
+
+
+def find_disclosures(docs: DataFrame, chance: float = CHANCE, generalise: float = GENERALISE,
                      remove: float = REMOVE) -> DataFrame:
     """doc_id, base and spans per document: personal data, and it together with disclosing terms, each
     as (start, kind, end) sorted by start and kind, with kinds numbered as in ``KINDS``.
@@ -143,17 +163,22 @@ def find_disclosures(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, genera
     Null and empty texts hold nothing. Repeated rows count as documents of their own and stay repeated.
     An empty table gives no rows. Other columns are ignored.
     """
-    found = mentions(docs)
-    beside = found.select("row", F.explode("near").alias("x")).select("row", "x.*")
-    pairs = (beside.select("row", "entity", "term").distinct().groupBy("entity", "term")
-             .agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_documents))
-    entities = (found.select("row", F.explode(F.array_distinct("near.entity")).alias("entity"))
-                .groupBy("entity").agg(F.count(F.lit(1)).alias("own")))
-    total = F.lit(float(found.count()))
-    share = F.try_divide(F.log2(F.col("both") * total / (F.col("own") * F.col("documents"))), F.log2(total / F.col("own")))
-    disclosing = (pairs.join(entities, "entity").join(term_documents(docs), "term")
-                  .select("entity", "term", share.alias("share")).where(F.col("share") >= generalise))
-    extra = (beside.join(disclosing, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("share").alias("share"))
+    found, terms = mentions(docs), term_documents(docs)
+    total, least = float(found.count()), math.log(max(1, terms.count()) / chance)
+    own, both, documents = F.col("own"), F.col("both"), F.col("documents")
+    held = found.select("row", F.explode("entities").alias("entity"))
+    # No term gives more evidence than one found in exactly the entity's documents.
+    judged = held.groupBy("entity").agg(F.count(F.lit(1)).alias("own")).where(evidence(own, own, own, total) >= least)
+    by_row = held.join(judged, "entity").groupBy("row").agg(F.collect_list(F.struct("entity", "own")).alias("held"))
+    together = (found.select("row", "terms").join(by_row, "row").select("row", "held", F.explode("terms").alias("x"))
+                .select("row", "x.*", F.explode("held").alias("y")).select("row", "term", "at", "y.*"))
+    pairs = (together.groupBy("entity", "term").agg(F.first("own").alias("own"), F.count(F.lit(1)).alias("both"))
+             .where(evidence(both, own, both, total) >= least))
+    share = F.try_divide(F.log2(both * total / (own * documents)), F.log2(total / own))
+    disclosing = (pairs.join(terms, "term").where((share >= generalise) & (evidence(both, own, documents, total) >= least))
+                  .select("entity", "term", share.alias("share")))
+    extra = (together.where(F.size("at") > 0).join(disclosing, ["entity", "term"])
+             .select("row", "share", F.explode("at").alias("x")).groupBy("row", "x.start", "x.end").agg(F.max("share").alias("share"))
              .groupBy("row").agg(F.collect_list(F.struct(
                  "start", F.when(F.col("share") >= remove, 5).otherwise(4).alias("kind"), "end")).alias("extra")))
     return found.select("row", "doc_id", "base").join(extra, "row", "left").select(
