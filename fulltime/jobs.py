@@ -368,21 +368,14 @@ def standings_report(spark: SparkSession, tables_dir: str, start: str = SEASON_S
 
 def ppg_chart(spark: SparkSession, tables_dir: str, start: str = SEASON_START, end: str = SEASON_END,
               division: str | None = None, season: str | None = None) -> DataFrame:
-    """Running PPG laid out wide for a chart: one row per date, one column per team.
+    """Running PPG laid out for charts: one row per division, season and date, with a map from each team
+    that played to its value.
 
-    The chart covers the teams of one league, since a chart column per team of every league would not
-    be read: the given division and season (None for NULL), or without both the league the featured
-    team played most in within the range.
+    With a division or season (None for NULL) only that league is returned, as one column per team.
     """
     staged = in_range(_staged(spark, tables_dir), start, end)
     if division is None and season is None:
-        # The league the featured team played most matches in within the range.
-        leagues = (staged_for_team(staged, FEATURED_TEAM).groupBy("division", "season").count()
-                   .orderBy(F.desc("count"), F.asc_nulls_last("division"), F.asc_nulls_last("season")))
-        main = leagues.first()
-        if main is None:
-            return spark.createDataFrame([], "match_date DATE")
-        division, season = main["division"], main["season"]
+        return trends.ppg_by_league(split_sides(staged))
     league_rows = staged.where(F.col("division").eqNullSafe(division) & F.col("season").eqNullSafe(season))
     rows = split_sides(league_rows)
     teams = [r["team"] for r in rows.select("team").distinct().orderBy("team").collect()]

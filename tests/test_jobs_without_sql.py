@@ -106,11 +106,17 @@ def test_ppg_chart_is_the_pivot_of_the_league_series(spark, medium_dir):
         key = (r.match_date, r.team)
         if key not in last or r.cum_matches > last[key][0]:
             last[key] = (r.cum_matches, r.points_per_game)
-    wide = jobs.ppg_chart(spark, medium_dir)
+    wide = jobs.ppg_chart(spark, medium_dir, division=division, season=season)
     teams = {t for _, t in last}
     assert set(wide.columns) == {"match_date"} | teams
     got = {(row.match_date, t): row[t] for row in wide.collect() for t in teams if row[t] is not None}
     assert got == {k: v[1] for k, v in last.items()}
+    # Without a league the chart has every one of them.
+    chart = jobs.ppg_chart(spark, medium_dir).collect()
+    assert {(r.match_date, t): v for r in chart if (r.division, r.season) == (division, season)
+            for t, v in r.points_per_game.items()} == got
+    played = {(r.division, r.season, r.match_date, t) for r in staged.collect() for t in (r.home_team, r.away_team)}
+    assert {(r.division, r.season, r.match_date, t) for r in chart for t in r.points_per_game} == played
 
 
 def test_mart_csv_exports_hold_the_mart_rows(spark, small_dir):
