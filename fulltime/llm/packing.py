@@ -19,6 +19,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from string import punctuation
 
 import numpy as np
@@ -111,6 +112,12 @@ class WordTokenizer:
                 self.known.update((word, ids) for word, ids in new.items() if len(word) <= 12)
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this worker process; the words it remembers serve all its tasks."""
+    return WordTokenizer(definition)
+
+
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Stored (part, source, before, doc_id, ids): a document's packed ids with the end id, and the
     tokens of its source that come before it in its part of the table."""
@@ -118,7 +125,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, queued, part = WordTokenizer(definition.value), defaultdict(int), TaskContext.get().partitionId()
+        coder, queued, part = word_tokenizer(definition.value), defaultdict(int), TaskContext.get().partitionId()
         end = np.array([end_id], coder.dtype).tobytes()
         for batch in batches:
             sources, before, ids = batch.column("source").to_pylist(), [], []
