@@ -15,10 +15,13 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,7 @@ WORD = re.compile(r" ?[^ \n]+|[ \n]")
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 CELLS = 1 << 18  # lattice cells handled at once
+CHARACTERS = 6_000_000  # of the texts sampled together, which share the lattices of their words
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -60,7 +64,12 @@ class PieceSampler:
                 pieces.append((piece, i, processor.get_score(i)))
         rank = {i: r for r, (_, i, _) in enumerate(sorted(pieces, key=lambda p: (-p[2], p[1])))}
         self.longest = max(len(p) for p, _, _ in pieces)
-        keys = np.array([self.hashes(np.array([[ord(c) for c in p]], np.uint64))[0, -1] for p, _, _ in pieces], np.uint64)
+        by_length = defaultdict(list)
+        for i, (piece, _, _) in enumerate(pieces):
+            by_length[len(piece)].append(i)
+        keys = np.zeros(len(pieces), np.uint64)
+        for at in by_length.values():
+            keys[at] = self.hashes(np.array([[ord(c) for c in pieces[i][0]] for i in at], np.uint64))[:, -1]
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array([i for _, i, _ in pieces], np.int32)[order]
         self.weights = -sharpness * np.log(np.array([rank[i] + 3.0 for i in self.ids]))
@@ -151,6 +160,22 @@ class PieceSampler:
         return b"".join(map(self.text.__getitem__, ids.tolist())).decode()[1:]
 
 
+@lru_cache(maxsize=1)
+def piece_sampler(model: bytes, sharpness: float) -> PieceSampler:
+    """The sampler of this worker process, which all its tasks use."""
+    return PieceSampler(model, sharpness)
+
+
+def groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and number of rows of slices that hold about ``CHARACTERS`` bytes, one row at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, CHARACTERS + (ends[start - 1] if start else 0), "right")))
+        yield start, stop - start
+        start = stop
+
+
 def sample_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", seed: int = 0,
                   sharpness: float = SHARPNESS) -> DataFrame:
     """One row per document: the key, n_pieces, piece_ids (array) and decoded, the text restored from them.
@@ -162,10 +187,10 @@ def sample_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", seed: i
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(model.value, sharpness)
+        sampler = piece_sampler(model.value, sharpness)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for first, count in groups(batch.column(1)):
+                part = batch.slice(first, count)
                 keys = np.array([xxhash.xxh64_intdigest(str(k), seed) for k in part.column(0).to_pylist()], np.uint64)
                 ids = sampler.sample(part.column(1).to_pylist(), keys)
                 count = np.array([len(i) for i in ids], np.int64)
