@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulltime.operators import (
-    cleaning, feeds, history, league, quality, ratings, referees, report, schedule, staging, trends, weather,
+    cleaning, crests, feeds, history, league, quality, ratings, referees, report, schedule, staging, trends, weather,
 )
 from fulltime.operators.team_rows import in_range, staged_for_team
 from fulltime.operators.team_rows import team_matches as split_sides
-from fulltime.plans import export, ingest, marts, merge, refresh, semistructured
+from fulltime.plans import export, ingest, marts, merge, refresh, semistructured, sql_tables
 from fulltime.plans.ingest import RawTable
 from fulltime.plans.staging_runs import StagedTable, stage_new_loads
 from fulltime.plans.tables import VersionedTable, replace_table, write_staged_matches
@@ -180,6 +180,18 @@ def teams_without_logo(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      read_table(spark, tables_dir, "team_logos"))
 
 
+def suggest_crests(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
+    """For every team without a crest, the crest row with the most similar team name, to be confirmed."""
+    return crests.suggest_crests(teams_without_logo(spark, tables_dir), read_table(spark, tables_dir, "team_logos"), max_distance)
+
+
+def compare_periods(spark: SparkSession, tables_dir: str, start_1: str = SEASON_START, end_1: str = "2022-12-31",
+                    start_2: str = "2023-01-01", end_2: str = SEASON_END) -> DataFrame:
+    """The league tables of two date ranges side by side, through SQL over the stored matches."""
+    sql_tables.publish_standings_function(_staged(spark, tables_dir))
+    return sql_tables.compare_periods(spark, start_1, end_1, start_2, end_2)
+
+
 def approx_distinct_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct team names per division and season."""
     return league.approx_distinct_teams(split_sides(_staged(spark, tables_dir)))

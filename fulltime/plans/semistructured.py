@@ -3,7 +3,10 @@ JSON objects."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulltime.functions.columns import is_json_object
@@ -14,6 +17,18 @@ ROUNDED_NUMBER = r"[0-9.]{39}|[0-9][eE][-+]?[0-9]"
 QUARANTINE_SCHEMA = "source STRING, ingested_at TIMESTAMP_NTZ, payload STRING"
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Within this context a JSON object may repeat a key; its last value counts, as in most parsers."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def semistructured_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with payload as VARIANT, invalid rows with the original text)."""
     parsed = raw.select("source", "ingested_at", "payload", F.try_parse_json("payload").alias("v"))
@@ -29,10 +44,11 @@ def semistructured_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_semistructured(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write both tables (at new paths) and return one row per raw row: the stored value as JSON
     text (NULL for quarantined rows) and whether it was valid."""
-    valid, invalid = semistructured_split(raw)
-    valid.write.mode("errorifexists").parquet(table_path)
-    invalid.write.mode("errorifexists").parquet(quarantine_path)
     spark = raw.sparkSession
+    with repeated_keys_allowed(spark):
+        valid, invalid = semistructured_split(raw)
+        valid.write.mode("errorifexists").parquet(table_path)
+        invalid.write.mode("errorifexists").parquet(quarantine_path)
     stored = spark.read.schema(SEMISTRUCTURED_SCHEMA).parquet(table_path).select(
         "source", "ingested_at", F.coalesce("exact_text", F.to_json("payload")).alias("payload_json"), F.lit(True).alias("valid"))
     held = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
