@@ -36,12 +36,6 @@ RELEGATION_FROM = 16
 
 FEED_SOURCES_SCHEMA = "file_id BIGINT, url STRING, http_status INT, fetched_at TIMESTAMP_NTZ"
 FEED_LINES_SCHEMA = "file_id BIGINT, line_no INT, text STRING"
-STANDINGS_BY_GROUP_SCHEMA = (
-    "division STRING, season STRING, position INT, team STRING, matches BIGINT, points BIGINT, "
-    "goals_for BIGINT, goals_against BIGINT, goal_diff BIGINT, points_per_game DOUBLE"
-)
-LOAD_STATS_SCHEMA = ("source STRING, ingested_at TIMESTAMP_NTZ, row_count BIGINT, staged_rows BIGINT, "
-                     "first_match_date DATE, last_match_date DATE")
 
 
 def _staged(spark: SparkSession, tables_dir: str, day_first: bool = False) -> DataFrame:
@@ -423,7 +417,7 @@ def stream_team_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "stream_team_kpis")
     raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
     runner.run_until_done(stream_queries.team_kpis_stream(raw, f"{out}/table", f"{out}/checkpoint"))
-    return runner.latest_snapshot(spark, f"{out}/table", merge.KPI_SCHEMA)
+    return stream_queries.read_team_kpis(spark, f"{out}/table")
 
 
 def stream_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,7 +425,7 @@ def stream_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "stream_standings")
     raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
     runner.run_until_done(stream_queries.standings_stream(raw, f"{out}/table", f"{out}/checkpoint"))
-    return runner.latest_snapshot(spark, f"{out}/table", STANDINGS_BY_GROUP_SCHEMA)
+    return stream_queries.read_standings(spark, f"{out}/table")
 
 
 def stream_monthly_goals(spark: SparkSession, tables_dir: str, start: str = SEASON_START,
@@ -440,7 +434,7 @@ def stream_monthly_goals(spark: SparkSession, tables_dir: str, start: str = SEAS
     out = fresh_dir(spark, "stream_monthly_goals")
     raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
     runner.run_until_done(stream_queries.monthly_goals_stream(raw, start, end, f"{out}/table", f"{out}/checkpoint"))
-    return runner.latest_snapshot(spark, f"{out}/table", export.MART_SCHEMAS["team_monthly_goals"])
+    return stream_queries.read_monthly_goals(spark, f"{out}/table")
 
 
 def stream_raw_load_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,10 +443,7 @@ def stream_raw_load_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
     for q in stream_queries.load_monitor_streams(raw, f"{out}/stats", f"{out}/distinct", f"{out}/checkpoint"):
         runner.run_until_done(q)
-    stats = runner.latest_snapshot(spark, f"{out}/stats", LOAD_STATS_SCHEMA)
-    distinct = runner.latest_snapshot(spark, f"{out}/distinct",
-                                      "source STRING, ingested_at TIMESTAMP_NTZ, distinct_payloads BIGINT")
-    return stream_queries.load_monitor_view(stats, distinct)
+    return stream_queries.read_load_monitor(spark, f"{out}/stats", f"{out}/distinct")
 
 
 def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,7 +461,7 @@ def stream_ppg_timeseries(spark: SparkSession, tables_dir: str, start: str = SEA
     out = fresh_dir(spark, "stream_ppg_timeseries")
     raw = _stream_of(spark, tables_dir, "raw_matches", ingest.RAW_SCHEMA)
     runner.run_until_done(stream_queries.ppg_stream(raw, start, end, f"{out}/table", f"{out}/checkpoint"))
-    return stream_queries.read_ppg_stream(spark, f"{out}/table")
+    return stream_queries.read_ppg_series(spark, f"{out}/table")
 
 
 def standings_history(spark: SparkSession, tables_dir: str, start: str = SEASON_START,

@@ -33,28 +33,6 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (a manifest or a marker's content)."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 text file written by :func:`write_text`."""
-    fs, hpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def mark_committed(spark: SparkSession, folder: str) -> None:
     fs, _ = _fs(spark, folder)
     jvm = spark.sparkContext._jvm

@@ -1,9 +1,13 @@
-"""The streaming queries. Each returns the started StreamingQuery."""
+"""The streaming queries. Each returns the started StreamingQuery.
+
+Queries that keep totals current run in update mode: the state store holds the totals, a batch appends only
+those it changed, and the function ``read_...`` beside the query gives the current result. Late rows change
+their totals like any others.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,10 +19,9 @@ from fulltime.operators.staging import stage_matches, typed_match_fields
 from fulltime.operators.team_rows import in_range, team_matches
 from fulltime.operators.trends import SERIES_KEY, count_copies, running_ppg_from_counts
 from fulltime.sources.feed_csv import packed_payload, split_csv_line, strip_bom
-from fulltime.streaming.bucketed import BucketedTable, bucket_of
-from fulltime.streaming.runner import snapshot_sink, start
-
+from fulltime.streaming.runner import changes_sink, latest_rows, start
 
+TOTALS_SCHEMA = "matches BIGINT, points BIGINT, goals_for BIGINT, goals_against BIGINT"
 
 def _totals():
     return [
@@ -42,28 +45,33 @@ def failed_fetch_stream(sources: DataFrame, out_path: str, checkpoint: str, once
     return start(writer, checkpoint, once)
 
 
+def kept_current(totals: DataFrame, root: str, checkpoint: str, once: bool) -> StreamingQuery:
+    return start(totals.writeStream.outputMode("update").foreachBatch(changes_sink(root)), checkpoint, once)
+
+
 def team_kpis_stream(raw: DataFrame, table_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Per-team totals kept in the state store; each batch writes the whole KPI table."""
-    totals = team_matches(stage_matches(raw)).groupBy("team").agg(*_totals())
+    """Totals of every team over all matches so far."""
+    return kept_current(team_matches(stage_matches(raw)).groupBy("team").agg(*_totals()), table_root, checkpoint, once)
 
-    def finish(df: DataFrame) -> DataFrame:
-        return df.withColumn("points_per_match", half_up_ratio("points", "matches", 3))
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(snapshot_sink(table_root, finish))
-    return start(writer, checkpoint, once)
+def read_team_kpis(spark: SparkSession, table_root: str) -> DataFrame:
+    """The KPI table as it stands after the newest batch."""
+    return latest_rows(spark, table_root, f"team STRING, {TOTALS_SCHEMA}", ["team"]).withColumn(
+        "points_per_match", half_up_ratio("points", "matches", 3))
 
 
 def standings_stream(raw: DataFrame, table_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """League tables of every division and season, positions recomputed on each batch."""
+    """Totals behind the league tables of every division and season."""
     totals = team_matches(stage_matches(raw)).groupBy("division", "season", "team").agg(*_totals())
+    return kept_current(totals, table_root, checkpoint, once)
 
-    def finish(df: DataFrame) -> DataFrame:
-        totals = df.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against")).withColumn(
-            "points_per_game", safe_ratio("points", "matches"))
-        return rank_groups(totals, "division", "season")
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(snapshot_sink(table_root, finish))
-    return start(writer, checkpoint, once)
+def read_standings(spark: SparkSession, table_root: str) -> DataFrame:
+    """The league tables as they stand after the newest batch, positions within each."""
+    totals = latest_rows(spark, table_root, f"division STRING, season STRING, team STRING, {TOTALS_SCHEMA}",
+                         ["division", "season", "team"])
+    return rank_groups(totals.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against")).withColumn(
+        "points_per_game", safe_ratio("points", "matches")), "division", "season")
 
 
 def monthly_goals_stream(raw: DataFrame, start_date, end_date, table_root: str, checkpoint: str,
@@ -72,8 +80,12 @@ def monthly_goals_stream(raw: DataFrame, start_date, end_date, table_root: str,
     rows = team_matches(in_range(stage_matches(raw), start_date, end_date))
     totals = rows.groupBy("team", month_start("match_date").alias("month")).agg(
         F.sum("goals_for").alias("goals_scored"), F.sum("goals_against").alias("goals_conceded"))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(snapshot_sink(table_root))
-    return start(writer, checkpoint, once)
+    return kept_current(totals, table_root, checkpoint, once)
+
+
+def read_monthly_goals(spark: SparkSession, table_root: str) -> DataFrame:
+    """The monthly goals as they stand after the newest batch."""
+    return latest_rows(spark, table_root, "team STRING, month DATE, goals_scored BIGINT, goals_conceded BIGINT", ["team", "month"])
 
 
 def load_monitor_streams(raw: DataFrame, stats_root: str, distinct_root: str, checkpoint: str,
@@ -96,17 +108,18 @@ def load_monitor_streams(raw: DataFrame, stats_root: str, distinct_root: str, ch
         .dropDuplicates(["source", "ingested_at", "digest"])
         .groupBy("source", "ingested_at").agg(F.count(F.lit(1)).alias("distinct_payloads"))
     )
-    q1 = start(stats.writeStream.outputMode("complete").foreachBatch(snapshot_sink(stats_root)),
-               f"{checkpoint}/stats", once)
-    q2 = start(distinct.writeStream.outputMode("complete").foreachBatch(snapshot_sink(distinct_root)),
-               f"{checkpoint}/distinct", once)
-    return [q1, q2]
-
-
-def load_monitor_view(stats: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Combine the two monitor snapshots into one row per load."""
-    return stats.join(distinct, ["source", "ingested_at"], "left").select(
-        "source", "ingested_at", "row_count",
+    return [kept_current(stats, stats_root, f"{checkpoint}/stats", once),
+            kept_current(distinct, distinct_root, f"{checkpoint}/distinct", once)]
+
+
+def read_load_monitor(spark: SparkSession, stats_root: str, distinct_root: str) -> DataFrame:
+    """One row per load with its figures after the newest batch."""
+    load = ["source", "ingested_at"]
+    stats = latest_rows(spark, stats_root, "source STRING, ingested_at TIMESTAMP_NTZ, row_count BIGINT, staged_rows BIGINT, "
+                        "first_match_date DATE, last_match_date DATE", load)
+    distinct = latest_rows(spark, distinct_root, "source STRING, ingested_at TIMESTAMP_NTZ, distinct_payloads BIGINT", load)
+    return stats.join(distinct, load, "left").select(
+        *load, "row_count",
         F.coalesce("distinct_payloads", F.lit(0)).cast("bigint").alias("distinct_payloads"),
         (F.col("row_count") - F.coalesce("distinct_payloads", F.lit(0))).alias("repeated_rows"),
         "staged_rows", "first_match_date", "last_match_date",
@@ -178,56 +191,18 @@ def ingest_feed_stream(lines: DataFrame, sources: DataFrame, raw_path: str, chec
 
 COUNT_SCHEMA = ("team STRING, match_date DATE, opponent STRING, is_home BOOLEAN, goals_for BIGINT, "
                 "goals_against BIGINT, points INT, copies BIGINT")
-SERIES_SCHEMA = ("match_date DATE, team STRING, opponent STRING, is_home BOOLEAN, cum_matches BIGINT, "
-                 "cum_points BIGINT, points_per_game DOUBLE")
-
-
-def ppg_stream(raw: DataFrame, start_date, end_date, table_root: str, checkpoint: str, buckets: int = 64,
-               once: bool = True) -> StreamingQuery:
-    """Running points per game kept current, late matches included, with work per batch bounded by
-    the teams the batch touches.
-
-    The state store keeps one copy count per distinct team row of the range and, in update mode,
-    hands each batch only the counts that changed (as new totals). The batch merges them into the
-    stored counts of the touched team buckets, rebuilds those buckets' series with the same
-    skew-safe steps as the batch job, and commits both (see :mod:`fulltime.streaming.bucketed`).
-    A late row thus re-numbers its team's later rows, and other teams are not rewritten. Totals
-    are absolute, so re-running a batch gives the same table. ``buckets`` trades the size of each
-    rewrite against the number of files; grow it with the number of teams.
+
+
+def ppg_stream(raw: DataFrame, start_date, end_date, table_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Copy counts of the distinct team rows behind the running points per game of a date range.
+
+    A late match moves all later values of its team, so the counts are what is kept, and the series is
+    numbered from them when read: a batch's work follows the rows it brings, however late they are.
     """
     counts = count_copies(team_matches(in_range(stage_matches(raw), start_date, end_date)))
-    key = list(SERIES_KEY)
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        table = BucketedTable(spark, table_root)
-        changed = changed.withColumn("bucket", bucket_of("team", buckets)).persist(StorageLevel.MEMORY_AND_DISK)
-        merged = None
-        try:
-            touched = sorted(r["bucket"] for r in changed.select("bucket").distinct().collect())
-            if not touched:
-                return
-            old = table.read("counts", COUNT_SCHEMA, touched)
-            same_key = None
-            for c in key:
-                term = old[c].eqNullSafe(changed[c])
-                same_key = term if same_key is None else same_key & term
-            kept = old.join(changed, same_key, "left_anti")
-            merged = kept.unionByName(changed.drop("bucket")).persist(StorageLevel.MEMORY_AND_DISK)
-            series = running_ppg_from_counts(merged)
-            table.commit(batch_id, {
-                "counts": merged.withColumn("bucket", bucket_of("team", buckets)),
-                "series": series.withColumn("bucket", bucket_of("team", buckets)),
-            }, touched)
-        finally:
-            changed.unpersist()
-            if merged is not None:
-                merged.unpersist()
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write)
-    return start(writer, checkpoint, once)
+    return kept_current(counts, table_root, checkpoint, once)
 
 
-def read_ppg_stream(spark, table_root: str) -> DataFrame:
-    """The current series maintained by :func:`ppg_stream`."""
-    return BucketedTable(spark, table_root).read("series", SERIES_SCHEMA)
+def read_ppg_series(spark: SparkSession, table_root: str) -> DataFrame:
+    """The running series as it stands after the newest batch."""
+    return running_ppg_from_counts(latest_rows(spark, table_root, COUNT_SCHEMA, SERIES_KEY))
