@@ -41,7 +41,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TERM = re.compile(r"[^\W\d_]{4,}")
+TERM = re.compile(r"[^\W_]{2,}")  # short names and identifiers with digits included
 
 
 def passes_luhn(digits: str) -> bool:
@@ -186,7 +186,10 @@ def find_disclosures(docs: DataFrame, chance: float = CHANCE, generalise: float
 
 
 def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
-    """``docs`` (one row per doc_id) with personal data and disclosing terms in ``text`` replaced or removed."""
+    """``docs`` with personal data and disclosing terms in ``text`` replaced or removed.
+
+    Every row comes back once, whatever its id: ids may be null or repeated. All columns stay.
+    """
     def rewrite(text: str | None, spans: list | None) -> str | None:
         if not text or not spans:
             return text
@@ -197,9 +200,12 @@ def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
             at = max(at, span["end"])
         return "".join([*out, text[at:]])
 
-    spans = find_disclosures(docs, **thresholds).where(F.size("spans") > 0).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, docs["doc_id"] == spans["_doc"], "left")
-    return joined.withColumn("text", F.udf(rewrite, "string", useArrow=True)("text", "_spans")).select(*docs.columns)
+    rows = written(docs.select(F.struct("*").alias("document"), F.col("text").cast("string").alias("text"),
+                               F.monotonically_increasing_id().alias("doc_id")), "numbered-documents")
+    spans = find_disclosures(rows, **thresholds).where(F.size("spans") > 0).select("doc_id", "spans")
+    clean = F.udf(rewrite, "string", useArrow=True)("text", "spans")
+    joined = rows.join(spans, "doc_id", "left").select("document", clean.alias("clean"))
+    return joined.select(*[F.col("clean" if c == "text" else f"document.`{c}`").alias(c) for c in docs.columns])
 
 
 def span_text(spans: str) -> Column:
