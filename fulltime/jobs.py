@@ -20,6 +20,7 @@ from fulltime.operators import (
 from fulltime.operators.team_rows import in_range, staged_for_team
 from fulltime.operators.team_rows import team_matches as split_sides
 from fulltime.plans import export, ingest, marts, merge, refresh, semistructured, sql_tables
+from fulltime.plans import staging_gate as gate
 from fulltime.plans.ingest import RawTable
 from fulltime.plans.staging_runs import StagedTable, stage_new_loads
 from fulltime.plans.tables import VersionedTable, replace_table, write_staged_matches
@@ -58,6 +59,12 @@ def stage_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_staged_matches(_staged(spark, tables_dir), f"{tables_root(spark)}/stg_matches")
 
 
+def staging_gate(spark: SparkSession, tables_dir: str, max_rejected_percent: float = 5) -> DataFrame:
+    """Replace the staged matches table with the loads that lose few records; returns a report on every load."""
+    return gate.stage_accepted_loads(read_table(spark, tables_dir, "raw_matches"), f"{tables_root(spark)}/stg_matches",
+                                     max_rejected_percent)
+
+
 def stage_matches_day_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the staged matches table of a day-first feed and return it."""
     return write_staged_matches(_staged(spark, tables_dir, day_first=True),

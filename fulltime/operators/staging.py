@@ -8,7 +8,7 @@ loaded twice is staged twice (see ``distinct_matches`` for the collapsed view).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulltime.functions.columns import parse_goals, parse_match_date
@@ -74,18 +74,22 @@ def stage_matches(raw: DataFrame, day_first: bool = False) -> DataFrame:
     ).select(*STAGED_COLUMNS)
 
 
+def failed_rule() -> Column:
+    """The first rule that typed fields fail, or NULL for rows that staging keeps."""
+    return (
+        F.when(F.col("match_date").isNull(), F.lit("no_date"))
+        .when(F.col("home_team").isNull(), F.lit("no_home_team"))
+        .when(F.col("away_team").isNull(), F.lit("no_away_team"))
+    )
+
+
 def rejected_matches(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Raw rows that staging drops, each with the first rule it fails.
 
     Together with :func:`stage_matches` every raw row is accounted for exactly once.
     """
     typed = typed_match_fields(raw, day_first)
-    reason = (
-        F.when(F.col("match_date").isNull(), F.lit("no_date"))
-        .when(F.col("home_team").isNull(), F.lit("no_home_team"))
-        .when(F.col("away_team").isNull(), F.lit("no_away_team"))
-    )
-    return typed.select("source", "ingested_at", "payload", reason.alias("reason")).where(
+    return typed.select("source", "ingested_at", "payload", failed_rule().alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
