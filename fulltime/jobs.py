@@ -347,6 +347,13 @@ def raw_to_semistructured(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                f"{out}/matches", f"{out}/quarantine")
 
 
+def stage_semistructured(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged matches read from the stored semi-structured table, without parsing its payloads again."""
+    out = fresh_dir(spark, "raw_semistructured")
+    semistructured.write_semistructured(read_table(spark, tables_dir, "raw_matches"), f"{out}/matches", f"{out}/quarantine")
+    return staging.stage_semistructured(spark.read.schema(semistructured.SEMISTRUCTURED_SCHEMA).parquet(f"{out}/matches"))
+
+
 def team_overview(spark: SparkSession, tables_dir: str, start: str = SEASON_START, end: str = SEASON_END) -> DataFrame:
     """Publish the marts as named tables and return one overview row per team, read from them."""
     marts.publish_marts(_staged(spark, tables_dir), start, end)

@@ -8,6 +8,8 @@ loaded twice is staged twice (see ``distinct_matches`` for the collapsed view).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +31,31 @@ STAGED_SCHEMA = (
 
 
 # A text field given as a JSON number, and the text before the next number outside quotes.
-_NUMBER_AS_TEXT = r'"(?:Date|HomeTeam|AwayTeam|Div|Season|Referee)"\s*+:\s*+-?[0-9]'
+NUMBER_AS_TEXT = r'"(?:Date|HomeTeam|AwayTeam|Div|Season|Referee)"\s*+:\s*+-?[0-9]'
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def _literal_numbers(payload: str):
     """The payload with its numbers in quotes where a text field holds one: parsing would rewrite the
     literal (20222023.0 as 2.0222023E7)."""
-    return F.when(F.col(payload).rlike(_NUMBER_AS_TEXT), F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')).otherwise(
+    return F.when(F.col(payload).rlike(NUMBER_AS_TEXT), F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')).otherwise(
         F.col(payload))
 
 
+def typed_columns(field: Mapping[str, Column], day_first: bool) -> list[Column]:
+    """The eight typed match columns from the texts of the payload's fields."""
+    return [
+        parse_match_date(field["Date"], day_first).alias("match_date"),
+        field["HomeTeam"].alias("home_team"),
+        field["AwayTeam"].alias("away_team"),
+        parse_goals(field["FTHG"]).alias("home_goals"),
+        parse_goals(field["FTAG"]).alias("away_goals"),
+        field["Div"].alias("division"),
+        field["Season"].alias("season"),
+        field["Referee"].alias("referee"),
+    ]
+
+
 def typed_match_fields(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Every raw row with its eight typed match fields, before the validity filter.
 
@@ -51,29 +67,34 @@ def typed_match_fields(raw: DataFrame, day_first: bool = False) -> DataFrame:
     fields = raw.select("source", "ingested_at", "payload",
                         F.json_tuple(_literal_numbers("payload"), *MATCH_FIELDS).alias(*names))
     f = dict(zip(MATCH_FIELDS, (F.col(n) for n in names)))
-    return fields.select(
-        parse_match_date(f["Date"], day_first).alias("match_date"),
-        f["HomeTeam"].alias("home_team"),
-        f["AwayTeam"].alias("away_team"),
-        parse_goals(f["FTHG"]).alias("home_goals"),
-        parse_goals(f["FTAG"]).alias("away_goals"),
-        f["Div"].alias("division"),
-        f["Season"].alias("season"),
-        f["Referee"].alias("referee"),
-        "source",
-        "ingested_at",
-        "payload",
-    )
+    return fields.select(*typed_columns(f, day_first), "source", "ingested_at", "payload")
 
 
 def stage_matches(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Typed staged matches: rows with a match_date and non-NULL home and away teams."""
-    typed = typed_match_fields(raw, day_first)
+    return valid_matches(typed_match_fields(raw, day_first))
+
+
+def valid_matches(typed: DataFrame) -> DataFrame:
     return typed.where(
         F.col("match_date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
     ).select(*STAGED_COLUMNS)
 
 
+def stage_semistructured(table: DataFrame, day_first: bool = False) -> DataFrame:
+    """Staged matches from a stored semi-structured table (see :mod:`fulltime.plans.semistructured`).
+
+    The table keeps frequent payload fields in columns of their own, so only the eight fields are read and
+    nothing is parsed. Payloads whose exact text was kept, because a value would lose its spelling, are parsed
+    from it. The result equals staging the raw rows, but for those held in quarantine.
+    """
+    values = table.where(F.col("exact_text").isNull()).select(
+        *typed_columns({name: F.try_variant_get("payload", f"$.{name}", "string") for name in MATCH_FIELDS}, day_first),
+        "source", "ingested_at")
+    texts = table.where(F.col("exact_text").isNotNull()).select("source", "ingested_at", F.col("exact_text").alias("payload"))
+    return valid_matches(values).unionByName(stage_matches(texts, day_first))
+
+
 def failed_rule() -> Column:
     """The first rule that typed fields fail, or NULL for rows that staging keeps."""
     return (

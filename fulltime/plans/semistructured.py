@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulltime.functions.columns import is_json_object
+from fulltime.operators.staging import NUMBER_AS_TEXT
 
-# ``exact_text`` keeps the payload's text where a semi-structured value could round one of its numbers.
+# ``exact_text`` keeps the payload's text where a semi-structured value could round one of its numbers, or
+# spell one differently that stands in a text field.
 SEMISTRUCTURED_SCHEMA = "source STRING, ingested_at TIMESTAMP_NTZ, payload VARIANT, exact_text STRING"
 ROUNDED_NUMBER = r"[0-9.]{39}|[0-9][eE][-+]?[0-9]"
 QUARANTINE_SCHEMA = "source STRING, ingested_at TIMESTAMP_NTZ, payload STRING"
@@ -36,7 +38,7 @@ def semistructured_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     flagged = parsed.withColumn("_ok", is_object)
     valid = flagged.where("_ok").select(
         "source", "ingested_at", F.col("v").alias("payload"),
-        F.when(F.col("payload").rlike(ROUNDED_NUMBER), F.col("payload")).alias("exact_text"))
+        F.when(F.col("payload").rlike(ROUNDED_NUMBER) | F.col("payload").rlike(NUMBER_AS_TEXT), F.col("payload")).alias("exact_text"))
     invalid = flagged.where(~F.col("_ok")).select("source", "ingested_at", "payload")
     return valid, invalid
 

@@ -11,6 +11,7 @@ from tests.compare import assert_same_bag
 CASES = {
     "stage_matches": (jobs.stage_matches, staging_sql.STAGED_MATCHES_SQL),
     "stage_matches_day_first": (jobs.stage_matches_day_first, staging_sql.STAGED_MATCHES_DAY_FIRST_SQL),
+    "stage_semistructured": (jobs.stage_semistructured, staging_sql.STAGED_MATCHES_SQL),
     "rejected_raw_matches": (jobs.rejected_raw_matches, staging_sql.REJECTED_RAW_MATCHES_SQL),
     "distinct_matches": (jobs.distinct_matches, staging_sql.DISTINCT_MATCHES_SQL),
     "team_matches": (jobs.team_matches, staging_sql.TEAM_MATCHES_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fulltime import jobs
 from fulltime.operators import quality, ratings, staging
 from fulltime.plans.marts import publish_table
-from fulltime.plans.semistructured import write_semistructured
+from fulltime.plans.semistructured import SEMISTRUCTURED_SCHEMA, write_semistructured
 from fulltime.session import fresh_dir
 from fulltime.sources.feed_csv import BYTE_ORDER_MARK, blank_missing, body_records
 from tests.builders import match, raw_from_records
@@ -50,6 +50,21 @@ def test_numbers_in_text_fields_keep_their_literal(spark):
     assert (row["home_goals"], row["away_goals"]) == (2, 1)
 
 
+def test_staging_from_stored_values_equals_staging_the_texts(spark):
+    odd = ['{"Date":"2022-09-01","HomeTeam":"Alba","AwayTeam":1.10,"FTHG":2.0,"FTAG":"1","Season":20222023.0,"Div":-3}',
+           '{"Date":"01/09/2022","HomeTeam":"","AwayTeam":"B \\"q\\"","FTHG":"x","FTAG":null,"Referee":true}',
+           '{"Date":"2022-09-01","hometeam":"Alba","AwayTeam":"B"}', '{"Date":20220901,"HomeTeam":"A","AwayTeam":"B"}',
+           '{"Date":"2022-09-01","HomeTeam":"A","AwayTeam":"B","FTHG":2.5,"FTAG":1e2,"HomeTeam":"C"}']
+    raw = raw_texts(spark, *odd)
+    out = fresh_dir(spark, "semistructured")
+    write_semistructured(raw, f"{out}/ok", f"{out}/held")
+    stored = spark.read.schema(SEMISTRUCTURED_SCHEMA).parquet(f"{out}/ok")
+    staged = staging.stage_semistructured(stored)
+    assert sorted(map(str, staged.collect())) == sorted(map(str, staging.stage_matches(raw).collect()))
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert "payload:struct<0:string," in plan and "payload:variant" not in plan
+
+
 def python_records(body: str) -> list[dict]:
     """What Python's csv module reads, for bodies without stray carriage returns."""
     csv.field_size_limit(1 << 30)
