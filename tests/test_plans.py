@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fulltime import jobs
-from fulltime.operators import league, staging
+from fulltime.operators import league, staging, trends
 from fulltime.operators.team_rows import team_matches
 from fulltime.sources.tables import read_table
 
@@ -41,14 +41,17 @@ def test_no_cartesian_or_nested_loop_joins(spark, small_dir, name):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-def test_running_ppg_counts_copies_once_and_reuses_that_shuffle(spark, small_dir):
+def test_running_ppg_counts_copies_once_and_reuses_the_stored_counts(spark, small_dir):
     df = jobs.ppg_timeseries(spark, small_dir)
     df.collect()
     plan = _plan(df)
     assert "isFinalPlan=true" in plan
-    # Copies are counted once; the per-day offsets branch reads the same shuffle output.
-    assert "ReusedExchange" in plan
-    assert "partial_count(1)" in plan
+    # Payloads are parsed and copies counted once, before the ranges are stored; the running sums and the
+    # carries between ranges both read what was stored.
+    assert plan.count("Scan ExistingRDD") >= 2
+    assert "json_tuple" not in plan and "Scan parquet" not in plan
+    # Copies are combined before they are shuffled.
+    assert "partial_count(1)" in _plan(trends.count_copies(team_matches(staging.stage_matches(_raw(spark, small_dir)))))
 
 
 def test_league_positions_do_not_use_a_global_row_number(spark, small_dir):
