@@ -77,9 +77,14 @@ def half_up_ratio(numerator, denominator, scale: int = 3) -> Column:
     return F.when(d > 0, quotient / F.lit(float(unit)))
 
 
+def trimmed(text) -> Column:
+    """A text without surrounding white space."""
+    return F.regexp_replace(_col(text), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+
+
 def name_key(name) -> Column:
     """A name without surrounding white space, in lower case: equal for spellings of one name."""
-    return F.lower(F.regexp_replace(_col(name), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+    return F.lower(trimmed(name))
 
 
 def is_json_object(text) -> Column:

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulltime.operators import (
-    cleaning, crests, feeds, history, league, quality, ratings, referees, report, schedule, staging, trends, weather,
+    cleaning, crests, feeds, history, league, odds, quality, ratings, referees, report, schedule, staging, trends, versions,
+    weather,
 )
 from fulltime.operators.team_rows import in_range, staged_for_team
 from fulltime.operators.team_rows import team_matches as split_sides
 from fulltime.plans import export, ingest, marts, merge, refresh, semistructured, sql_tables
 from fulltime.plans import staging_gate as gate
+from fulltime.plans.archive import replace_match_archive
 from fulltime.plans.ingest import RawTable
 from fulltime.plans.staging_runs import StagedTable, stage_new_loads
 from fulltime.plans.tables import VersionedTable, replace_table, write_staged_matches
@@ -509,3 +511,24 @@ def match_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every match with the weather at the home ground on match day."""
     return weather.match_weather(distinct_matches(spark, tables_dir), read_table(spark, tables_dir, "team_stations"),
                                  read_table(spark, tables_dir, "raw_weather"))
+
+
+def match_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the archive of all matches, built from every raw load and fetched file whatever its layout."""
+    raw = read_table(spark, tables_dir, "raw_matches")
+    return replace_match_archive(raw, *_feed(spark, tables_dir), f"{tables_root(spark)}/match_archive")
+
+
+def reconcile_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixtures played as planned, on another date or not at all, and results that no list holds."""
+    return schedule.reconcile_fixtures(read_table(spark, tables_dir, "fixtures"), match_archive(spark, tables_dir))
+
+
+def match_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each match over the raw loads, with the time it was current."""
+    return versions.match_versions(_staged(spark, tables_dir))
+
+
+def odds_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the odds in the raw payloads foretold the results, per division, season and outcome."""
+    return odds.odds_accuracy(read_table(spark, tables_dir, "raw_matches"))

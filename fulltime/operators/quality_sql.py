@@ -61,3 +61,29 @@ c AS (SELECT source, ingested_at, count(*) FILTER (day AND NOT month) AS day_fir
       FROM r WHERE day OR month GROUP BY ALL)
 SELECT *, CASE WHEN day_first_rows > 0 AND month_first_rows > 0 THEN 'mixed' WHEN day_first_rows > 0 THEN 'day-first'
                WHEN month_first_rows > 0 THEN 'month-first' ELSE 'unclear' END AS date_order FROM c"""
+
+MATCH_VERSIONS_SQL = f"""WITH s AS (
+  SELECT *, row_number() OVER (PARTITION BY division, match_date, home_team, away_team, ingested_at
+                               ORDER BY home_goals DESC NULLS LAST, away_goals DESC NULLS LAST, referee DESC NULLS LAST,
+                                        season DESC NULLS LAST) AS rn
+  FROM ({STAGED_MATCHES_SQL})),
+c AS (SELECT *, lag({{'h': home_goals, 'a': away_goals, 'r': referee, 's': season}}) OVER w AS before
+      FROM s WHERE rn = 1 WINDOW w AS (PARTITION BY division, match_date, home_team, away_team ORDER BY ingested_at))
+SELECT division, match_date, home_team, away_team, CAST(row_number() OVER w AS INTEGER) AS version, season, home_goals,
+       away_goals, referee, ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to
+FROM c WHERE before IS NULL OR before IS DISTINCT FROM {{'h': home_goals, 'a': away_goals, 'r': referee, 's': season}}
+WINDOW w AS (PARTITION BY division, match_date, home_team, away_team ORDER BY ingested_at)"""
+
+_ODDS = ", ".join(f"TRY_CAST(json_extract_string(j, '$.Odds{o}') AS DECIMAL(38,18))::DOUBLE AS {o}" for o in "HDA")
+ODDS_ACCURACY_SQL = f"""WITH p AS (
+  SELECT division, season, home_goals, away_goals, {_ODDS}
+  FROM (SELECT DISTINCT payload, division, season, home_goals, away_goals, CASE WHEN json_valid(payload) THEN payload END AS j
+        FROM ({TYPED_MATCH_FIELDS_SQL}))
+  WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL),
+o AS (SELECT division, season, CASE WHEN home_goals > away_goals THEN 'H' WHEN home_goals = away_goals THEN 'D' ELSE 'A' END AS result,
+             unnest([{{'outcome': 'H', 'odds': H}}, {{'outcome': 'D', 'odds': D}}, {{'outcome': 'A', 'odds': A}}], recursive := true),
+             1 / H + 1 / D + 1 / A AS total
+      FROM p WHERE H > 1 AND D > 1 AND A > 1)
+SELECT division, season, outcome, count(*) AS matches, avg(1 / odds / total) AS expected_share,
+       avg(CAST(result = outcome AS INTEGER)) AS actual_share, avg(CASE WHEN result = outcome THEN odds ELSE 0 END) AS payout
+FROM o GROUP BY division, season, outcome"""

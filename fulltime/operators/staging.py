@@ -30,15 +30,20 @@ STAGED_SCHEMA = (
 )
 
 
-# A text field given as a JSON number, and the text before the next number outside quotes.
-NUMBER_AS_TEXT = r'"(?:Date|HomeTeam|AwayTeam|Div|Season|Referee)"\s*+:\s*+-?[0-9]'
+def number_as_text(*names: str) -> str:
+    """The pattern of a payload that gives one of these fields as a JSON number."""
+    return rf'"(?:{"|".join(names)})"\s*+:\s*+-?[0-9]'
+
+
+NUMBER_AS_TEXT = number_as_text("Date", "HomeTeam", "AwayTeam", "Div", "Season", "Referee")
+# The text before the next number outside quotes, and that number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def _literal_numbers(payload: str):
+def literal_numbers(payload: str, where: str = NUMBER_AS_TEXT) -> Column:
     """The payload with its numbers in quotes where a text field holds one: parsing would rewrite the
     literal (20222023.0 as 2.0222023E7)."""
-    return F.when(F.col(payload).rlike(NUMBER_AS_TEXT), F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')).otherwise(
+    return F.when(F.col(payload).rlike(where), F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')).otherwise(
         F.col(payload))
 
 
@@ -65,7 +70,7 @@ def typed_match_fields(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """
     names = [f"_f{i}" for i in range(len(MATCH_FIELDS))]
     fields = raw.select("source", "ingested_at", "payload",
-                        F.json_tuple(_literal_numbers("payload"), *MATCH_FIELDS).alias(*names))
+                        F.json_tuple(literal_numbers("payload"), *MATCH_FIELDS).alias(*names))
     f = dict(zip(MATCH_FIELDS, (F.col(n) for n in names)))
     return fields.select(*typed_columns(f, day_first), "source", "ingested_at", "payload")
 

@@ -50,6 +50,8 @@ CASES = {
     "weather_key_profile": (jobs.weather_key_profile, quality_sql.WEATHER_KEY_PROFILE_SQL),
     "raw_load_summary": (jobs.raw_load_summary, quality_sql.RAW_LOAD_SUMMARY_SQL),
     "duplicate_loads": (jobs.duplicate_loads, quality_sql.DUPLICATE_LOADS_SQL),
+    "match_versions": (jobs.match_versions, quality_sql.MATCH_VERSIONS_SQL),
+    "odds_accuracy": (jobs.odds_accuracy, quality_sql.ODDS_ACCURACY_SQL),
     "merge_match_store": (jobs.merge_match_store, quality_sql.MATCH_STORE_SQL),
     "merge_team_kpis": (jobs.merge_team_kpis, league_sql.TEAM_KPIS_SQL),
     "stage_matches_incremental": (jobs.stage_matches_incremental, staging_sql.STAGED_MATCHES_SQL),
