@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulltime.operators import (
-    cleaning, crests, feeds, history, league, odds, quality, ratings, referees, report, schedule, staging, trends, versions,
-    weather,
+    cleaning, crests, feeds, forecast, history, league, odds, quality, ratings, referees, report, schedule, staging, trends,
+    versions, weather,
 )
 from fulltime.operators.team_rows import in_range, staged_for_team
 from fulltime.operators.team_rows import team_matches as split_sides
@@ -532,3 +532,9 @@ def match_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def odds_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the odds in the raw payloads foretold the results, per division, season and outcome."""
     return odds.odds_accuracy(read_table(spark, tables_dir, "raw_matches"))
+
+
+def season_forecast(spark: SparkSession, tables_dir: str, relegation_from: int = RELEGATION_FROM) -> DataFrame:
+    """Expected final points and the chances of title and relegation, from the results and the fixtures still open."""
+    reconciled = replace_table(reconcile_fixtures(spark, tables_dir), f"{tables_root(spark)}/reconciled_fixtures")
+    return forecast.season_forecast(reconciled, relegation_from)
