@@ -25,7 +25,7 @@ from string import punctuation
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulltime.llm.common import stored_table, written
@@ -34,7 +34,7 @@ WINDOW_TOKENS = 4096
 ROUND_WINDOWS = 256
 MIN_PIECE = 512
 END_ID = 2
-QUEUES = 1000  # the largest sources have queues of their own; all others share one
+QUEUES = 1000  # the largest sources, and all with a weight, have queues of their own; all others share one
 BROADCAST_ROWS = 1_000_000
 
 
@@ -235,18 +235,27 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, weights: Mapping[str, f
     spark = docs.sparkSession
     rows = tokenised(docs, tokenizer_path, end_id)
     parts = written(rows.groupBy("part", "source").agg(F.sum("tokens").alias("tokens")), "queue-parts")
-    largest = [(r["source"], int(r["total"])) for r in parts.groupBy("source").agg(F.sum("tokens").alias("total"))
-               .orderBy(F.desc("total"), "source").limit(QUEUES).collect()]
+    weighted = spark.createDataFrame([(s, True) for s in weights or ()], "source string, weighted boolean")
+    own = [(r["source"], int(r["total"])) for r in parts.groupBy("source").agg(F.sum("tokens").alias("total"))
+           .join(F.broadcast(weighted), "source", "left").orderBy(F.desc_nulls_last("weighted"), F.desc("total"), "source")
+           .limit(max(QUEUES, len(weights or ()))).collect()]
     all_tokens = int(parts.agg(F.sum("tokens")).first()[0] or 0)
-    totals = np.array([n for _, n in largest] + [all_tokens - sum(n for _, n in largest)], np.int64)
-    target = None if weights is None else np.array([weights.get(s, 0.0) for s, _ in largest] + [0.0])
+    totals = np.array([n for _, n in own] + [all_tokens - sum(n for _, n in own)], np.int64)
+    target = None if weights is None else np.array([weights.get(s, 0.0) for s, _ in own] + [0.0])
     plan = spark.sparkContext.broadcast(schedule(totals, target, window_tokens))
 
-    numbers = spark.createDataFrame([(s, i) for i, (s, _) in enumerate(largest)], "source string, queue int")
-    queued = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (parts.join(F.broadcast(numbers), "source", "left").withColumn("queue", F.coalesce("queue", F.lit(len(largest))))
-               .withColumn("earlier", F.coalesce(F.sum("tokens").over(queued), F.lit(0)))
-               .select("part", "source", "queue", "earlier"))
+    numbers = spark.createDataFrame([(s, i) for i, (s, _) in enumerate(own)], "source string, queue int")
+    queued = parts.join(F.broadcast(numbers), "source", "left").withColumn("queue", F.coalesce("queue", F.lit(len(own))))
+
+    def before(*keys: str, order: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("tokens").over(earlier), F.lit(0))
+
+    # Whole parts first, then the sources within a part: no window holds all small sources of all parts.
+    earlier_parts = queued.groupBy("queue", "part").agg(F.sum("tokens").alias("tokens")).select(
+        "queue", "part", before("queue", order="part").alias("parts_before"))
+    offsets = queued.withColumn("in_part", before("queue", "part", order="source")).join(earlier_parts, ["queue", "part"]).select(
+        "part", "source", "queue", (F.col("parts_before") + F.col("in_part")).alias("earlier"))
     offsets = F.broadcast(offsets) if parts.count() <= BROADCAST_ROWS else offsets
     size = rows.select(F.max(F.octet_length("ids") / F.col("tokens"))).first()[0] or 2
 

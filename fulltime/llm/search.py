@@ -25,6 +25,8 @@ SHARD_ROWS = 16_384
 QUERY_ROWS = 4096
 LEAF_ROWS = 256
 LEAST = np.iinfo(np.int64).min
+PACKABLE = 2.0**47  # scores up to this fit into one 64-bit number with a row's place in its shard
+LONGEST = np.iinfo(np.int64).max
 
 
 def matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -34,6 +36,12 @@ def matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def exact_scores(wanted: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Inner products in whole numbers of any size, cut off where a long ends."""
+    one, other = (np.vectorize(int, otypes=[object])(m) for m in (wanted, points))
+    return np.clip(one @ other.T, -LONGEST, LONGEST)
+
+
 class BallTree:
     """Nodes as (centre, radius, first point, end, left child); the right child follows the left one's."""
 
@@ -63,7 +71,7 @@ def search_shard(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
     """The up to k best rows of a shard for each query, as far as they reach the query's ``least`` score.
 
     Scores and ids are packed into one number, higher for higher scores and then for smaller ids, so that
-    ties are exact.
+    ties are exact. Where scores may be too large for that, Python's whole numbers take the place of 64 bits.
     """
     if queries.empty or rows.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -72,8 +80,12 @@ def search_shard(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
     points, wanted = matrix(rows["vector"], width), matrix(queries["wanted"], width)
     ids, query_ids, scale = rows["vec_id"].to_numpy(), queries["query_id"].to_numpy(), len(rows) + 1
     tree, length = BallTree(points), np.linalg.norm(wanted, axis=1)
-    best = np.full((len(wanted), k), LEAST)
     floor = queries["least"].to_numpy(float, na_value=-np.inf)
+    large = length.max() * np.linalg.norm(points, axis=1).max() >= PACKABLE
+    none = -LONGEST * scale * 2 if large else LEAST
+    best = np.full((len(wanted), k), none, object if large else np.int64)
+    if large:  # as a double, a floor may have been rounded up
+        floor = np.nextafter(floor, -np.inf)
 
     def bounds(node: int, of: np.ndarray) -> np.ndarray:
         centre, radius = tree.nodes[node][:2]
@@ -85,7 +97,7 @@ def search_shard(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
     waiting = [(-top.max(), 0, everyone, top)]
     while waiting:
         _, number, of, top = heapq.heappop(waiting)
-        reached = np.maximum(np.where(best[of, 0] == LEAST, -np.inf, best[of, 0] // scale), floor[of])
+        reached = np.maximum(np.where(best[of, 0] == none, -np.inf, best[of, 0] // scale).astype(float), floor[of])
         of = of[top >= reached]
         if not len(of):
             continue
@@ -96,14 +108,15 @@ def search_shard(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
                 heapq.heappush(waiting, (-top.max(), child, of, top))
             continue
         at = tree.order[first:end]
-        score = np.clip(np.rint(wanted[of] @ points[at].T), -2.0**47, 2.0**47).astype(np.int64)
-        packed = np.where((score >= floor[of][:, None]) & (ids[at] != query_ids[of][:, None]), score * scale + (len(rows) - at), LEAST)
+        score = exact_scores(wanted[of], points[at]) if large else np.rint(wanted[of] @ points[at].T).astype(np.int64)
+        packed = np.where((score >= floor[of][:, None]) & (ids[at] != query_ids[of][:, None]), score * scale + (len(rows) - at), none)
         better = np.flatnonzero(packed.max(1) > best[of, 0])
         merged = np.concatenate([best[of[better]], packed[better]], 1)
         best[of[better]] = np.sort(np.partition(merged, -k, axis=1)[:, -k:], axis=1)
-    query, place = np.nonzero(best != LEAST)
+    query, place = np.nonzero(best != none)
     found = best[query, place]
-    return pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[len(rows) - found % scale], "score": found // scale})
+    return pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[len(rows) - (found % scale).astype(np.int64)],
+                         "score": (found // scale).astype(np.int64)})
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = TOP_K, shard_rows: int = SHARD_ROWS,
@@ -112,7 +125,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = TOP_K, sha
     rank from 1, vec_id, score; ties go to the smaller vec_id, and fewer rows are returned if there are fewer.
 
     Null vectors and those with null components take no part. Shorter vectors compare as if filled up
-    with zeros. Scores are exact up to 2^47, larger ones count as that. An empty table gives no rows.
+    with zeros. Scores are exact; those beyond a long count as the largest one. An empty table gives no rows.
     """
     usable = F.coalesce(F.forall("vector", lambda x: x.isNotNull()), F.lit(False))
     rows = written(vectors.where(usable).select("vec_id", F.col("vector").cast("array<double>").alias("vector"),

@@ -107,6 +107,19 @@ def test_search_equals_brute_force(spark, rows_each):
     assert {tuple(r) for r in found} == want
 
 
+def test_search_is_exact_beyond_doubles_and_ends_at_a_long(spark):
+    good = {i: [(i % 3 + 1) * 10**9 + i % 7, 10**9 - i] for i in range(90)}
+    table = spark.createDataFrame(list(good.items()), "vec_id bigint, vector array<bigint>")
+    want = set()
+    for q in range(0, 90, 9):
+        scores = sorted((-sum(a * b for a, b in zip(good[q], v, strict=True)), i) for i, v in good.items() if i != q)
+        want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:4], 1)}
+    assert {tuple(r) for r in search.top_inner_products(table, table["vec_id"] % 9 == 0, 4, 20, 5).collect()} == want
+    huge = spark.createDataFrame([(i, [10**18, 10**18]) for i in range(3)], "vec_id bigint, vector array<bigint>")
+    assert [tuple(r) for r in search.top_inner_products(huge, huge["vec_id"] == 0).collect()] == [
+        (0, 1, 1, 2**63 - 1), (0, 2, 2, 2**63 - 1)]
+
+
 @pytest.mark.parametrize("limits", [{}, {"vocabulary": 6, "local_words": 9, "local_pairs": 12}])
 def test_backoff_model_is_normalised_and_beats_word_counts(spark, limits):
     texts = [" ".join(sentence(i % 7, 50).split() + [f"rare{i}", "unseen" if i == 3 else "tail"]) for i in range(120)] + ODD_TEXTS
