@@ -77,9 +77,14 @@ def half_up_ratio(numerator, denominator, scale: int = 3) -> Column:
     return F.when(d > 0, quotient / F.lit(float(unit)))
 
 
+# The characters that Unicode calls white space.
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
 def trimmed(text) -> Column:
-    """A text without surrounding white space."""
-    return F.regexp_replace(_col(text), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    """A text without surrounding white space. Only its ends are looked at, unlike with a pattern."""
+    return F.trim(_col(text), F.lit(WHITE_SPACE))
 
 
 def name_key(name) -> Column:
