@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulltime.llm.common import stored_table, written
+from fulltime.llm.common import spans_of_kind, stored_table, written
 
 KINDS = ("email", "ip", "card", "phone", "generalise", "remove")
 REPLACEMENTS = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "[TERM]", "")
@@ -218,6 +218,5 @@ def span_text(spans: str) -> Column:
 def document_disclosures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every stored document: counts, a digest of the pattern spans, all spans."""
     found = find_disclosures(stored_table(spark, tables_dir, "documents"))
-    count = [F.size(F.filter("base", lambda x, i=i: x["kind"] == i)).cast("bigint").alias(f"n_{k}")
-             for i, k in enumerate(KINDS[:4])]
+    count = [spans_of_kind("base", i).alias(f"n_{k}") for i, k in enumerate(KINDS[:4])]
     return found.select("doc_id", *count, F.sha2(span_text("base"), 256).alias("base_sha256"), span_text("spans").alias("spans"))
