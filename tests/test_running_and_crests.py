@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fulltime.operators import league
-from fulltime.operators.crests import similar_names, suggest_crests
+from fulltime.operators.crests import deletion_keys, similar_names, suggest_crests
 from fulltime.operators.running import in_ranges, sums_before
 from fulltime.operators.team_rows import in_range, team_matches
 from fulltime.plans import semistructured, sql_tables
@@ -55,6 +55,13 @@ def test_similar_names_equal_comparing_every_pair(spark, distance, long_name):
     assert set(rows) == expected and len(rows) == len(expected)
 
 
+def test_only_similar_names_share_a_key(spark):
+    names = spark.createDataFrame([("abcd",), ("abxy",), ("wxyz",)], "name string")
+    keys = {r["name"]: set(r["keys"]) for r in names.select("name", deletion_keys(F.col("name"), 2).alias("keys")).collect()}
+    assert len(keys["abcd"]) == 11  # itself, 4 texts of three characters and 6 of two
+    assert keys["abcd"] & keys["abxy"] and not keys["abcd"] & keys["wxyz"]
+
+
 def test_the_nearest_crest_is_suggested_and_teams_without_one_stay(spark):
     missing = spark.createDataFrame([(" FC Alvor ", 3), ("Fc Alvar", 2), ("Nobody Else", 1), ("x" * 3000, 1)], "team string, matches bigint")
     logos = spark.createDataFrame([("FC Alvor", "u1"), ("FC ALVOR", "u0"), ("FC Alvares", "u2"), ("FC Alvar", None), ("x" * 2999 + "y", "u3")],
