@@ -41,6 +41,11 @@ def test_no_cartesian_or_nested_loop_joins(spark, small_dir, name):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_streaks_parse_payloads_once_for_all_kinds_of_runs(spark, small_dir):
+    plan = _plan(jobs.team_streaks(spark, small_dir))
+    assert plan.count("json_tuple(") == 1 and "Join" not in plan
+
+
 def test_running_ppg_counts_copies_once_and_reuses_the_stored_counts(spark, small_dir):
     df = jobs.ppg_timeseries(spark, small_dir)
     df.collect()
