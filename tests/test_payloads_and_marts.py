@@ -6,13 +6,14 @@ import csv
 import datetime as dt
 import io
 import json
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from fulltime import jobs
 from fulltime.operators import quality, ratings, staging
-from fulltime.plans.marts import publish_table
+from fulltime.plans.marts import publish_marts, publish_table
 from fulltime.plans.semistructured import SEMISTRUCTURED_SCHEMA, write_semistructured
 from fulltime.session import fresh_dir
 from fulltime.sources.feed_csv import BYTE_ORDER_MARK, blank_missing, body_records
@@ -118,3 +119,15 @@ def test_published_tables_hold_the_latest_run_only(spark):
     publish_table(spark.range(5, 7), "published_numbers")
     assert [r["id"] for r in spark.sql("SELECT id FROM published_numbers ORDER BY id").collect()] == [5, 6]
     spark.sql("DROP TABLE published_numbers")
+
+
+def test_all_marts_are_built_from_one_reading_of_the_matches(spark):
+    # Goals made up anew whenever the matches are read.
+    goals = F.udf(lambda _: random.randrange(10**9), "bigint").asNondeterministic()
+    staged = spark.range(20).select(
+        F.lit("2022-09-01").cast("date").alias("match_date"), F.lit("Alba").alias("home_team"), F.lit("Brio").alias("away_team"),
+        goals("id").alias("home_goals"), goals("id").alias("away_goals"), F.lit("L1").alias("division"), F.lit("2022/23").alias("season"))
+    publish_marts(staged, "2022-08-05", "2023-05-27")
+    totals = [sorted(tuple(r) for r in spark.table(name).select("team", column).collect()) for name, column in (
+        ("kpis", "goals_for"), ("team_standings", "goals_for"), ("team_monthly_goals", "goals_scored"))]
+    assert len(totals[0]) == 2 and totals[0] == totals[1] == totals[2]
