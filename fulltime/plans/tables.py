@@ -137,10 +137,16 @@ class VersionedTable:
 def run_sql(spark: SparkSession, statement: str, views: dict[str, DataFrame], **params) -> DataFrame:
     """Run a SQL statement over the given frames, registered as temporary views under their keys,
     with named parameters bound by Spark (``:start``, ``:end``...) rather than pasted into the text.
+
+    The views go once the statement is analysed, so none hides a table of its name later.
     """
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(statement, args=params)
+    try:
+        return spark.sql(statement, args=params)
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
 
 
 # The league table written in SQL over a staged-matches view, with bound date parameters.
