@@ -9,6 +9,7 @@ import json
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fulltime import jobs
@@ -38,6 +39,21 @@ def test_only_single_objects_are_valid_payloads(spark):
     assert sorted(map(str, kept)) == sorted(str(json.loads(g)) for g in good)
 
 
+@pytest.mark.parametrize(("payloads", "passes"), [(['{"a":1}', '{"b":[2]}'], 1), (['{"a":1}', '{"b":[2]}]'], 2)])
+def test_payloads_are_parsed_again_only_for_a_quarantine(spark, payloads, passes):
+    read = spark.sparkContext.accumulator(0)
+
+    def row(payload):
+        read.add(1)
+        return "CSV", LOADED, payload
+
+    out = fresh_dir(spark, "semistructured")
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(payloads, 2).map(row), RAW)
+    got = write_semistructured(raw, f"{out}/ok", f"{out}/held")
+    assert read.value == passes * len(payloads)
+    assert got.where("NOT valid").count() == spark.read.parquet(f"{out}/held").count() == passes - 1
+
+
 def test_key_profile_counts_a_repeated_key_once_and_no_broken_payload(spark):
     raw = raw_texts(spark, '{"a":1,"a":"x","b":null}', '{"a":1} junk', '{"a":""}')
     got = {r["payload_key"]: tuple(r)[1:] for r in quality.payload_key_profile(raw).collect()}
