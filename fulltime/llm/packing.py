@@ -24,6 +24,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ MIN_PIECE = 512
 END_ID = 2
 QUEUES = 1000  # the largest sources, and all with a weight, have queues of their own; all others share one
 BROADCAST_ROWS = 1_000_000
+PUNCTUATION = punctuation.encode()
+TEXTS_AT_ONCE = 4000  # each distinct word among them is looked up once
 
 
 class WordTokenizer:
@@ -54,6 +57,7 @@ class WordTokenizer:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = remembered
         self.known: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}  # lower-case words without the punctuation after them
         self.by_word = self.ids("Ab,  7c\n(é") == [*self.ids("Ab,"), *self.ids("7c"), *self.ids("(é")]
         rules = json.loads(definition)
         mark = rules["model"].get("end_of_word_suffix")
@@ -73,15 +77,25 @@ class WordTokenizer:
 
     def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Packed ids of words."""
-        found, stems = {}, {}
+        found, stems, tails = {}, {}, {b"": b""}
+
+        def after_stem(tail: bytes) -> bytes:
+            if tail not in tails:
+                tails[tail] = self.packed(tail.decode())
+            return tails[tail]
+
         for word in words:
-            text = word.decode()
-            stem = text.rstrip(punctuation)  # a run of these is one unit
-            lower = stem.lower()
-            if self.plain and lower.isalpha() and (lower.isascii() or max(stem) < "\u0250"):  # Latin letters only
-                stems[word] = lower, text[len(stem):]
+            stem = word.rstrip(PUNCTUATION)  # a run of these is one unit
+            ids = self.stems.get(stem.lower())
+            if ids is not None:
+                found[word] = ids + after_stem(word[len(stem):])
+                continue
+            text = stem.decode()
+            lower = text.lower()
+            if self.plain and lower.isalpha() and (lower.isascii() or max(text) < "\u0250"):  # Latin letters only
+                stems[word] = lower, word[len(stem):]
             else:
-                found[word] = self.packed(text)
+                found[word] = self.packed(word.decode())
         distinct = list({stem for stem, _ in stems.values()})
         groups = [" ".join(distinct[i:i + 100]) for i in range(0, len(distinct), 100)]
         coded: list[bytes] = []
@@ -90,8 +104,9 @@ class WordTokenizer:
             raw, ends = ids.tobytes(), ((np.flatnonzero(self.last[ids]) + 1) * self.dtype.itemsize).tolist()
             coded += [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)]
         by_stem = dict(zip(distinct, coded, strict=True))
-        tails = {tail: self.packed(tail) if tail else b"" for tail in {tail for _, tail in stems.values()}}
-        found.update((word, by_stem[stem] + tails[tail]) for word, (stem, tail) in stems.items())
+        found.update((word, by_stem[stem] + after_stem(tail)) for word, (stem, tail) in stems.items())
+        if len(self.stems) < self.limit:
+            self.stems.update((stem.encode(), ids) for stem, ids in by_stem.items() if len(stem) <= 12)
         return found
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -99,17 +114,17 @@ class WordTokenizer:
         if not self.by_word:
             yield from (self.packed(text or "") for text in texts)
             return
-        for first in range(0, len(texts), 1000):
-            split = [(t or "").encode().split() for t in texts[first:first + 1000]]
-            coded = [list(map(self.known.get, words)) for words in split]
-            gaps = [[i for i, ids in enumerate(row) if ids is None] for row in coded]
-            new = self.learn({words[i] for words, gap in zip(split, gaps, strict=True) for i in gap})
-            for words, row, gap in zip(split, coded, gaps, strict=True):
-                for i in gap:
-                    row[i] = new[words[i]]
-                yield b"".join(row)
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            split = pc.ascii_split_whitespace(pa.array(texts[first:first + TEXTS_AT_ONCE], pa.large_string()).fill_null(""))
+            coded = split.values.dictionary_encode()
+            words = coded.dictionary.cast(pa.large_binary()).to_pylist()
+            ids = list(map(self.known.get, words))
+            new = self.learn({word for word, found in zip(words, ids, strict=True) if found is None})
+            ids = [new[word] if found is None else found for word, found in zip(words, ids, strict=True)]
             if len(self.known) < self.limit:  # short words are those that come back
-                self.known.update((word, ids) for word, ids in new.items() if len(word) <= 12)
+                self.known.update((word, found) for word, found in new.items() if len(word) <= 12)
+            by_text = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.large_binary()).take(coded.indices))
+            yield from pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 @lru_cache(maxsize=1)
