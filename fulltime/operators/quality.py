@@ -62,9 +62,14 @@ def raw_load_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_loads(raw: DataFrame) -> DataFrame:
-    """Payload texts present in two or more distinct loads, with their spread."""
-    return raw.groupBy("payload").agg(
+def duplicate_loads(raw: DataFrame, task_rows: int = 200_000) -> DataFrame:
+    """Payload texts present in two or more distinct loads, with their spread.
+
+    Most texts occur once, so combining them before the shuffle would only hold a whole split's texts in
+    memory. They are spread first, over as many tasks as keep each near ``task_rows`` rows.
+    """
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // task_rows))
+    return raw.repartition(tasks, "payload").groupBy("payload").agg(
         F.count_distinct("source", "ingested_at").alias("loads"),
         F.count(F.lit(1)).alias("row_count"),
         F.min("ingested_at").alias("first_ingested_at"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fulltime import jobs
-from fulltime.operators import league, staging, trends
+from fulltime.operators import league, quality, staging, trends
 from fulltime.operators.team_rows import team_matches
 from fulltime.sources.tables import read_table
 
@@ -62,3 +62,9 @@ def test_running_ppg_counts_copies_once_and_reuses_the_stored_counts(spark, smal
 def test_league_positions_do_not_use_a_global_row_number(spark, small_dir):
     plan = _plan(jobs.standings(spark, small_dir))
     assert "row_number" not in plan
+
+
+def test_loads_are_spread_by_payload_before_any_are_combined(spark, small_dir):
+    raw = _raw(spark, small_dir)
+    below = _plan(quality.duplicate_loads(raw, task_rows=50)).rsplit("Exchange", 1)[1]
+    assert f", {-(-raw.count() // 50)}), REPARTITION_BY_NUM" in below and "Aggregate" not in below
