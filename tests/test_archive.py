@@ -144,6 +144,8 @@ def test_versions_rebuild_the_store_as_it_stood_at_each_load(spark, small_dir):
     for time in (times[0], times[len(times) // 2], times[-1]):
         store = newest_per_match(staged.where(staged["ingested_at"] <= time)).select(*columns)
         assert Counter(map(tuple, matches_as_of(versions, time).select(*columns).collect())) == Counter(map(tuple, store.collect()))
+    versions.unpersist()
+    staged.unpersist()  # later plans over the same table would read it
 
 
 def test_equal_loads_in_a_row_are_one_version(spark):
