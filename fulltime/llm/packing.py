@@ -38,7 +38,8 @@ END_ID = 2
 QUEUES = 1000  # the largest sources, and all with a weight, have queues of their own; all others share one
 BROADCAST_ROWS = 1_000_000
 PUNCTUATION = punctuation.encode()
-TEXTS_AT_ONCE = 4000  # each distinct word among them is looked up once
+TEXTS_AT_ONCE = 2000  # each distinct word among them is looked up once
+WORDS_AT_ONCE = 1 << 15  # of these distinct words, so many are Python objects at a time
 
 
 class WordTokenizer:
@@ -109,6 +110,15 @@ class WordTokenizer:
             self.stems.update((stem.encode(), ids) for stem, ids in by_stem.items() if len(stem) <= 12)
         return found
 
+    def word_ids(self, distinct: pa.Array) -> pa.Array:
+        """Packed ids of distinct words, remembered or learned."""
+        words = distinct.to_pylist()
+        ids = list(map(self.known.get, words))
+        new = self.learn({word for word, found in zip(words, ids, strict=True) if found is None})
+        if len(self.known) < self.limit:  # short words are those that come back
+            self.known.update((word, found) for word, found in new.items() if len(word) <= 12)
+        return pa.array([new[word] if found is None else found for word, found in zip(words, ids, strict=True)], pa.large_binary())
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Packed ids of each text."""
         if not self.by_word:
@@ -117,13 +127,10 @@ class WordTokenizer:
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             split = pc.ascii_split_whitespace(pa.array(texts[first:first + TEXTS_AT_ONCE], pa.large_string()).fill_null(""))
             coded = split.values.dictionary_encode()
-            words = coded.dictionary.cast(pa.large_binary()).to_pylist()
-            ids = list(map(self.known.get, words))
-            new = self.learn({word for word, found in zip(words, ids, strict=True) if found is None})
-            ids = [new[word] if found is None else found for word, found in zip(words, ids, strict=True)]
-            if len(self.known) < self.limit:  # short words are those that come back
-                self.known.update((word, found) for word, found in new.items() if len(word) <= 12)
-            by_text = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.large_binary()).take(coded.indices))
+            words = coded.dictionary.cast(pa.large_binary())
+            ids = pa.chunked_array([self.word_ids(words.slice(i, WORDS_AT_ONCE)) for i in range(0, len(words), WORDS_AT_ONCE)],
+                                   pa.large_binary()).combine_chunks()
+            by_text = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices))
             yield from pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
@@ -142,7 +149,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, queued, part = word_tokenizer(definition.value), defaultdict(int), TaskContext.get().partitionId()
         end = np.array([end_id], coder.dtype).tobytes()
-        for batch in batches:
+        for batch in (b.slice(first, TEXTS_AT_ONCE) for b in batches for first in range(0, b.num_rows, TEXTS_AT_ONCE)):
             sources, before, ids = batch.column("source").to_pylist(), [], []
             for source, raw in zip(sources, coder.encode(batch.column("text").to_pylist()), strict=True):
                 ids.append(raw + end)
