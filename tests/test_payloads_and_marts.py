@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import json
 import random
+import re
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from fulltime.operators import quality, ratings, staging
 from fulltime.plans.marts import publish_marts, publish_table
 from fulltime.plans.semistructured import SEMISTRUCTURED_SCHEMA, write_semistructured
 from fulltime.session import fresh_dir
-from fulltime.sources.feed_csv import BYTE_ORDER_MARK, blank_missing, body_records
+from fulltime.sources.feed_csv import BYTE_ORDER_MARK, blank_missing, body_records, packed_payload
 from tests.builders import match, raw_from_records
 
 LOADED = dt.datetime(2024, 1, 1)
@@ -102,6 +103,22 @@ def test_whole_csv_files_keep_quoted_line_breaks(spark):
         assert mine == (python_records(body) if body else [])
 
 
+def test_csv_files_and_records_are_split_once(spark):
+    bodies = spark.range(1).select(F.col("id").alias("body_id"), F.concat(F.lit("A,B\n"), F.col("id")).alias("body"))
+    plan = body_records(bodies)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(record#") == 1  # fields of a record
+    assert plan.count("regexp_extract_all(") == 3  # records of a file, fields of its header, fields of a record
+    assert re.search(r"Generate posexplode\(records#\d+\), \[1\]", plan)  # the array itself isn't carried along
+
+
+def test_odd_records_are_packed_by_their_header(spark):
+    rows = [(["A", "B"], None), (["A", "B"], ["1"]), (["A"], ["NA", "2"]), (["A", "B", "A"], ["1", "2"]), ([], ["1"]), (None, ["1"]),
+            (["A", None, "B"], ["1", "2", "3"])]
+    got = spark.createDataFrame(rows, "header array<string>, values array<string>").coalesce(1).select(packed_payload("header", "values"))
+    assert [r[0] for r in got.collect()] == [
+        '{"A":"","B":""}', '{"A":"1","B":""}', '{"A":""}', '{"B":"2","A":""}', "{}", None, '{"B":"3"}']
+
+
 def test_stored_csv_files_match_python(spark, odd_dir):
     got = jobs.ingest_feed_bodies(spark, odd_dir)
     bodies = spark.read.parquet(f"{odd_dir}/feed_bodies.parquet").collect()
