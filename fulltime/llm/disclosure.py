@@ -35,6 +35,7 @@ REPLACEMENTS = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "[TERM]", "")
 GENERALISE, REMOVE = 0.7, 0.9
 CHANCE = 0.01
 COUNTER_ROWS = 500_000
+COMMON = 0.01  # the share of texts from which a term counts as common
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -155,6 +156,16 @@ def evidence(both: Column, own: Column, documents: Column, total: float) -> Colu
             + cell(total - own - documents + both, total - own, total - documents))
 
 
+def harmless_terms(terms: DataFrame, total: float, most: int, generalise: float) -> DataFrame:
+    """Common terms that reveal too little about any entity, even one found in ``most`` texts and never without the term.
+
+    However large the corpus, there are at most 1 / ``COMMON`` times as many as a text has terms on average.
+    """
+    documents = F.col("documents")
+    least = 0.999 * generalise * math.log2(max(total, most) / most)  # a little less, so rounding can't decide
+    return terms.where((documents >= COMMON * total) & (F.log2(total / documents) < least)).select("term")
+
+
 def find_disclosures(docs: DataFrame, chance: float = CHANCE, generalise: float = GENERALISE,
                      remove: float = REMOVE) -> DataFrame:
     """doc_id, base and spans per document: personal data, and it together with disclosing terms, each
@@ -169,13 +180,16 @@ def find_disclosures(docs: DataFrame, chance: float = CHANCE, generalise: float
     held = found.select("row", F.explode("entities").alias("entity"))
     # No term gives more evidence than one found in exactly the entity's documents.
     judged = held.groupBy("entity").agg(F.count(F.lit(1)).alias("own")).where(evidence(own, own, own, total) >= least)
-    by_row = held.join(judged, "entity").groupBy("row").agg(F.collect_list(F.struct("entity", "own")).alias("held"))
-    together = (found.select("row", "terms").join(by_row, "row").select("row", "held", F.explode("terms").alias("x"))
-                .select("row", "x.*", F.explode("held").alias("y")).select("row", "term", "at", "y.*"))
+    harmless = harmless_terms(terms, total, judged.agg(F.max("own")).first()[0] or 1, generalise)
+    # Hashing the few values of each text spares sorting its many terms; texts spread evenly over the tasks.
+    values = held.join(judged, "entity").hint("shuffle_hash")
+    together = (found.select("row", F.explode("terms").alias("x")).select("row", "x.*")
+                .join(F.broadcast(harmless), "term", "left_anti").join(values, "row"))
     pairs = (together.groupBy("entity", "term").agg(F.first("own").alias("own"), F.count(F.lit(1)).alias("both"))
              .where(evidence(both, own, both, total) >= least))
     share = F.try_divide(F.log2(both * total / (own * documents)), F.log2(total / own))
-    disclosing = (pairs.join(terms, "term").where((share >= generalise) & (evidence(both, own, documents, total) >= least))
+    telling = terms.where(evidence(documents, documents, documents, total) >= least)  # the most that a term can give
+    disclosing = (pairs.join(telling, "term").where((share >= generalise) & (evidence(both, own, documents, total) >= least))
                   .select("entity", "term", share.alias("share")))
     extra = (together.where(F.size("at") > 0).join(disclosing, ["entity", "term"])
              .select("row", "share", F.explode("at").alias("x")).groupBy("row", "x.start", "x.end").agg(F.max("share").alias("share"))
